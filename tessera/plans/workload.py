@@ -106,17 +106,29 @@ def pricing_summary(t: Tables, days: int = 90) -> DataFrame:
 # Q3
 
 
-def shipping_priority(t: Tables, segment: str = "BUILDING", date: str | dt.date = "1995-03-15") -> DataFrame:
-    """The ten unshipped orders of a market segment with the highest revenue as of ``date``."""
+def shipping_priority_lines(
+    t: Tables, segment: str = "BUILDING", date: str | dt.date = "1995-03-15", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Lines of unshipped orders of ``segment`` as of ``date``, joined to their order (before aggregation)."""
     day = _date(date)
     cust = t["customer"].where(F.col("c_mktsegment") == F.lit(segment)).select("c_custkey")
     orders = t["orders"].where(F.col("o_orderdate") < F.lit(day)).select(
         "o_orderkey", "o_custkey", "o_orderdate", "o_shippriority"
     )
-    li = t["lineitem"].where(F.col("l_shipdate") > F.lit(day)).select("l_orderkey", "l_extendedprice", "l_discount")
-    joined = li.join(orders.join(cust, orders.o_custkey == cust.c_custkey), li.l_orderkey == orders.o_orderkey)
+    li = t["lineitem"].where(F.col("l_shipdate") > F.lit(day)).select(
+        "l_orderkey", "l_extendedprice", "l_discount", *keep
+    )
+    return li.join(orders.join(cust, orders.o_custkey == cust.c_custkey), li.l_orderkey == orders.o_orderkey)
+
+
+SHIPPING_PRIORITY_GROUP = ("l_orderkey", "o_orderdate", "o_shippriority")
+
+
+def shipping_priority(t: Tables, segment: str = "BUILDING", date: str | dt.date = "1995-03-15") -> DataFrame:
+    """The ten unshipped orders of a market segment with the highest revenue as of ``date``."""
+    joined = shipping_priority_lines(t, segment, date)
     return (
-        joined.groupBy("l_orderkey", "o_orderdate", "o_shippriority")
+        joined.groupBy(*SHIPPING_PRIORITY_GROUP)
         .agg(F.sum(revenue()).alias("_rev"))
         .orderBy(F.col("_rev").desc_nulls_last(), "o_orderdate", "l_orderkey")
         .limit(10)
@@ -180,8 +192,10 @@ def forecast_revenue_change(
 # Q7
 
 
-def volume_shipping(t: Tables, nation1: str = "FENWARD", nation2: str = "GALMERE") -> DataFrame:
-    """Revenue shipped between two nations, per supplier nation, customer nation and year, 1995-1996."""
+def volume_shipping_lines(
+    t: Tables, nation1: str = "FENWARD", nation2: str = "GALMERE", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Lines shipped 1995-1996 between the two nations, with ``supp_nation``, ``cust_nation`` and ``l_year``."""
     pair = [nation1, nation2]
     n_supp = _fixed(
         t["nation"].where(F.col("n_name").isin(pair)).select(
@@ -198,7 +212,7 @@ def volume_shipping(t: Tables, nation1: str = "FENWARD", nation2: str = "GALMERE
     orders = t["orders"].select("o_orderkey", "o_custkey").join(cust, F.col("o_custkey") == F.col("c_custkey"))
     li = t["lineitem"].where(
         (F.col("l_shipdate") >= F.lit(dt.date(1995, 1, 1))) & (F.col("l_shipdate") <= F.lit(dt.date(1996, 12, 31)))
-    ).select("l_orderkey", "l_suppkey", "l_shipdate", "l_extendedprice", "l_discount")
+    ).select("l_orderkey", "l_suppkey", "l_shipdate", "l_extendedprice", "l_discount", *keep)
     joined = (
         li.join(supp, F.col("l_suppkey") == F.col("s_suppkey"))
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
@@ -207,11 +221,20 @@ def volume_shipping(t: Tables, nation1: str = "FENWARD", nation2: str = "GALMERE
             | ((F.col("supp_nation") == F.lit(nation2)) & (F.col("cust_nation") == F.lit(nation1)))
         )
     )
+    return joined.withColumn("l_year", F.year("l_shipdate").cast("int"))
+
+
+VOLUME_SHIPPING_GROUP = ("supp_nation", "cust_nation", "l_year")
+
+
+def volume_shipping(t: Tables, nation1: str = "FENWARD", nation2: str = "GALMERE") -> DataFrame:
+    """Revenue shipped between two nations, per supplier nation, customer nation and year, 1995-1996."""
     return (
-        joined.groupBy("supp_nation", "cust_nation", F.year("l_shipdate").alias("l_year"))
+        volume_shipping_lines(t, nation1, nation2)
+        .groupBy(*VOLUME_SHIPPING_GROUP)
         .agg(F.sum(revenue()).alias("_rev"))
-        .orderBy("supp_nation", "cust_nation", "l_year")
-        .select("supp_nation", "cust_nation", F.col("l_year").cast("int"), _dbl(F.col("_rev")).alias("revenue"))
+        .orderBy(*VOLUME_SHIPPING_GROUP)
+        .select(*VOLUME_SHIPPING_GROUP, _dbl(F.col("_rev")).alias("revenue"))
     )
 
 
@@ -294,19 +317,31 @@ def product_type_profit(t: Tables, word: str = "green") -> DataFrame:
 # Q10
 
 
-def returned_item_reporting(t: Tables, date: str | dt.date = "1993-10-01", months: int = 3) -> DataFrame:
-    """Twenty customers with the most revenue on returned lines of orders placed in ``[date, date + months)``."""
+def returned_item_lines(
+    t: Tables, date: str | dt.date = "1993-10-01", months: int = 3, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Returned lines of orders placed in ``[date, date + months)``, joined to customer and nation."""
     start = _date(date)
     end = add_months(start, int(months))
     orders = t["orders"].where((F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end)))
-    li = t["lineitem"].where(F.col("l_returnflag") == F.lit("R")).select("l_orderkey", "l_extendedprice", "l_discount")
+    li = t["lineitem"].where(F.col("l_returnflag") == F.lit("R")).select(
+        "l_orderkey", "l_extendedprice", "l_discount", *keep
+    )
     nat = _fixed(t["nation"].select("n_nationkey", "n_name"))
     cust = t["customer"].join(nat, F.col("c_nationkey") == F.col("n_nationkey"))
-    joined = li.join(orders.select("o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey")).join(
+    return li.join(orders.select("o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey")).join(
         cust, F.col("o_custkey") == F.col("c_custkey")
     )
+
+
+RETURNED_ITEM_GROUP = ("c_custkey", "c_name", "c_acctbal", "c_phone", "n_name", "c_address", "c_comment")
+
+
+def returned_item_reporting(t: Tables, date: str | dt.date = "1993-10-01", months: int = 3) -> DataFrame:
+    """Twenty customers with the most revenue on returned lines of orders placed in ``[date, date + months)``."""
+    joined = returned_item_lines(t, date, months)
     return (
-        joined.groupBy("c_custkey", "c_name", "c_acctbal", "c_phone", "n_name", "c_address", "c_comment")
+        joined.groupBy(*RETURNED_ITEM_GROUP)
         .agg(F.sum(revenue()).alias("_rev"))
         .orderBy(F.col("_rev").desc_nulls_last(), "c_custkey")
         .limit(20)
