@@ -182,20 +182,21 @@ def estimate_mean(sample: DataFrame, measure: str, confidence: float = 0.95) ->
     z = z_value(confidence)
     y = F.col(measure).cast("double")
     per = sample.groupBy(STRATUM).agg(
-        F.first(STRATUM_ROWS).alias("N"),
-        F.count(F.lit(1)).alias("n"),
+        F.first(STRATUM_ROWS).alias("stratum_n"),
+        F.count(F.lit(1)).alias("sampled_n"),
         F.avg(y).alias("ybar"),
         F.coalesce(F.var_samp(y), F.lit(0.0)).alias("s2"),
     )
+    big_n, small_n = F.col("stratum_n"), F.col("sampled_n")
     total = per.agg(
         F.count(F.lit(1)).alias("strata"),
-        F.sum("n").alias("sample_rows"),
-        F.sum(F.col("N") * F.col("ybar")).alias("_num"),
-        F.sum("N").alias("_N"),
-        F.sum(F.col("N") * F.col("N") * (F.lit(1.0) - F.col("n") / F.col("N")) * F.col("s2") / F.col("n")).alias("_var"),
+        F.sum(small_n).alias("sample_rows"),
+        F.sum(big_n * F.col("ybar")).alias("_num"),
+        F.sum(big_n).alias("_total_rows"),
+        F.sum(big_n * big_n * (F.lit(1.0) - small_n / big_n) * F.col("s2") / small_n).alias("_var"),
     )
-    est = F.col("_num") / F.col("_N")
-    se = F.sqrt(F.col("_var")) / F.col("_N")
+    est = F.col("_num") / F.col("_total_rows")
+    se = F.sqrt(F.col("_var")) / F.col("_total_rows")
     return total.select(
         F.col("strata").cast("bigint"),
         F.col("sample_rows").cast("bigint"),
@@ -213,10 +214,10 @@ def _predicted(stats_k: DataFrame, z: float) -> DataFrame:
         F.sum("n_h").alias("sample_rows"),
         F.sum(term).alias("_var"),
         F.sum(F.col("rows") * F.col("mean")).alias("_sum"),
-        F.sum("rows").alias("_N"),
+        F.sum("rows").alias("_total_rows"),
     )
-    mean = F.col("_sum") / F.col("_N")
-    se = F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))) / F.col("_N")
+    mean = F.col("_sum") / F.col("_total_rows")
+    se = F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))) / F.col("_total_rows")
     err = F.when(mean == 0, F.lit(float("inf"))).otherwise(F.lit(z) * se / F.abs(mean))
     return agg.select("k", "requested", "sample_rows", err.alias("predicted_error"))
 
