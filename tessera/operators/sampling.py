@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.exprs import hash_uniform, stored_width
+from tessera.sources.storage import cut_lineage
 
 STRATUM = "_stratum"
 STRATUM_ROWS = "_stratum_rows"
@@ -93,22 +94,38 @@ def allocation_rows(n: Column, n_rows: Column, sigma: Column, total_weight: Colu
     return F.when(n >= total_rows, n_rows).otherwise(F.least(n_rows, floor_two)).cast("bigint")
 
 
+def stratum_totals(stats: DataFrame) -> dict:
+    """One row of totals over per-stratum statistics: strata, rows, Σ N_h σ_h, max σ_h, Σ N_h mean_h."""
+    row = stats.agg(
+        F.count(F.lit(1)).alias("strata"),
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") * F.col("stddev_pop")).alias("weight"),
+        F.max("stddev_pop").alias("max_sigma"),
+        F.sum(F.col("rows") * F.col("mean")).alias("total"),
+    ).collect()[0]
+    return row.asDict()
+
+
+def _allocation_from_totals(totals: dict, n: Column) -> Column:
+    return allocation_rows(
+        n,
+        F.col("rows"),
+        F.col("stddev_pop"),
+        F.lit(float(totals["weight"] or 0.0)),
+        F.lit(int(totals["rows"] or 0)),
+        F.lit(bool((totals["max_sigma"] or 0.0) == 0.0)),
+    )
+
+
 def allocate(stats: DataFrame, n: int) -> DataFrame:
     """Add ``sample_rows`` (n_h) and ``weight`` (N_h / n_h) to per-stratum statistics.
 
-    ``stats`` needs ``rows`` (N_h) and ``stddev_pop`` (σ_h). The totals are one
-    scalar aggregate over the statistics, evaluated as a subquery.
+    ``stats`` needs ``rows`` (N_h), ``stddev_pop`` (σ_h) and ``mean``. The
+    totals are one aggregate row brought to the driver; the allocation itself
+    stays a column expression over the statistics.
     """
-    tot = stats.agg(
-        F.sum(F.col("rows") * F.col("stddev_pop")).alias("w"),
-        F.sum("rows").alias("n"),
-        F.max("stddev_pop").alias("smax"),
-    )
-    total_weight = tot.select("w").scalar()
-    total_rows = tot.select("n").scalar()
-    all_zero = tot.select(F.col("smax") == 0).scalar()
-    n_h = allocation_rows(F.lit(float(n)), F.col("rows"), F.col("stddev_pop"), total_weight, total_rows, all_zero)
-    out = stats.withColumn("sample_rows", n_h)
+    totals = stratum_totals(stats)
+    out = stats.withColumn("sample_rows", _allocation_from_totals(totals, F.lit(float(n))))
     return out.withColumn("weight", F.col("rows").cast("double") / F.col("sample_rows"))
 
 
@@ -132,7 +149,7 @@ def stratified_sample(
     """
     strata = list(strata)
     cols = _data_columns(df)
-    alloc = allocation if allocation is not None else allocate(strata_stats(df, strata, measure), n)
+    alloc = allocation if allocation is not None else allocate(cut_lineage(strata_stats(df, strata, measure)), n)
     alloc = alloc.select(
         *[F.col(s).alias(f"_k_{s}") for s in strata],
         F.col("rows").alias(STRATUM_ROWS),
@@ -235,48 +252,31 @@ def size_for_error(
     ``stddev_pop``). The predicted error of the mean uses
     ``s_h² = σ_h²·N_h/(N_h−1)``. Candidates stop at the first one of at least
     ``N`` rows, which keeps every row (error 0); a zero mean never meets a
-    relative target. One row: ``strata, requested_rows, sample_rows,
-    predicted_error, tries``.
+    relative target. All candidates are evaluated in one aggregation over the
+    statistics; at most ``log_growth(N) + 1`` summary rows reach the driver.
+    One row: ``strata, requested_rows, sample_rows, predicted_error, tries``.
     """
     z = z_value(confidence)
-    head = stats.agg(F.count(F.lit(1)).alias("H"), F.sum("rows").alias("N")).collect()[0]
-    h, n_total = int(head["H"]), int(head["N"] or 0)
-    first = max(h, start)
-    sizes = [first]
+    totals = stratum_totals(stats)
+    h, n_total = int(totals["strata"]), int(totals["rows"] or 0)
+    sizes = [max(h, start)]
     while sizes[-1] < n_total:
         sizes.append(sizes[-1] * growth)
-    tot = stats.agg(
-        F.sum(F.col("rows") * F.col("stddev_pop")).alias("w"),
-        F.sum("rows").alias("n"),
-        F.max("stddev_pop").alias("smax"),
-    )
-    n_h = allocation_rows(
-        F.col("requested").cast("double"),
-        F.col("rows"),
-        F.col("stddev_pop"),
-        tot.select("w").scalar(),
-        tot.select("n").scalar(),
-        tot.select(F.col("smax") == 0).scalar(),
+    # Each stratum row is repeated once per candidate size.
+    candidates = F.array(
+        *[F.struct(F.lit(k).alias("k"), F.lit(int(v)).cast("bigint").alias("requested")) for k, v in enumerate(sizes)]
     )
-    # The candidate list is at most log_4(N) + 1 entries long; each stratum row
-    # is repeated once per candidate.
-    candidates = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(int(v)).cast("bigint").alias("requested")) for k, v in enumerate(sizes)])
     stats_k = (
         stats.withColumn("_cand", F.explode(candidates))
         .select("*", "_cand.k", "_cand.requested")
         .drop("_cand")
-        .withColumn("n_h", n_h)
+        .withColumn("n_h", _allocation_from_totals(totals, F.col("requested").cast("double")))
     )
-    pred = _predicted(stats_k, z)
-    meets = pred.where(F.col("predicted_error") <= F.lit(float(target)))
-    last_k = len(sizes) - 1
-    chosen_k = meets.agg(F.coalesce(F.min("k"), F.lit(last_k))).scalar()
-    return pred.where(F.col("k") == chosen_k).select(
-        F.lit(h).cast("bigint").alias("strata"),
-        F.col("requested").alias("requested_rows"),
-        F.col("sample_rows").cast("bigint"),
-        "predicted_error",
-        (F.col("k") + 1).cast("int").alias("tries"),
+    predicted = sorted(_predicted(stats_k, z).collect(), key=lambda r: r["k"])
+    chosen = next((r for r in predicted if r["predicted_error"] <= target), predicted[-1])
+    return stats.sparkSession.createDataFrame(
+        [(h, int(chosen["requested"]), int(chosen["sample_rows"]), float(chosen["predicted_error"]), int(chosen["k"]) + 1)],
+        "strata bigint, requested_rows bigint, sample_rows bigint, predicted_error double, tries int",
     )
 
 
@@ -310,7 +310,8 @@ def plan_samples(
     remaining = budget_rows(df, budget_bytes).collect()[0]["row_budget"]
     rows = []
     for query, cols in column_sets:
-        best = size_for_error(strata_stats(df, cols, measure), target, confidence).collect()[0]
+        stats = cut_lineage(strata_stats(df, cols, measure))
+        best = size_for_error(stats, target, confidence).collect()[0]
         fits = best["sample_rows"] <= remaining and best["predicted_error"] <= target
         if fits:
             remaining -= best["sample_rows"]
