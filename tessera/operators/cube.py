@@ -75,6 +75,7 @@ def cube(
     agg: str = "SUM",
     strategy: str = "two_phase",
     keep_type: bool = False,
+    fill: float | None = None,
 ) -> DataFrame:
     """Cube ``agg(measure)`` over ``dims``.
 
@@ -83,11 +84,14 @@ def cube(
     measure's own type. COUNT counts rows whatever the measure; the other
     functions skip NULL measures and give NULL when a cell has none. A text
     measure is read as a number where it is a plain decimal and skipped
-    otherwise.
+    otherwise. ``fill`` replaces a NULL or unreadable measure by a number
+    instead of skipping it.
     """
     dims = list(dims)
     agg = _check(df, dims, measure, agg, strategy)
     m = numeric_measure(df, measure) if measure is not None else F.lit(None)
+    if fill is not None:
+        m = F.coalesce(m, F.lit(fill))
 
     if strategy == "direct":
         exprs = {

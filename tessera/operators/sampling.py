@@ -85,6 +85,35 @@ def strata_stats(df: DataFrame, strata: Sequence[str], measure: str) -> DataFram
     )
 
 
+def strata_stats_for_sets(df: DataFrame, column_sets: Sequence[Sequence[str]], measure: str) -> list[DataFrame]:
+    """:func:`strata_stats` for several column sets from one scan, as grouping sets of one aggregation.
+
+    Each row is expanded once per set and partially aggregated before the
+    shuffle; the result is split back per set by its grouping id.
+    """
+    sets = [list(c) for c in column_sets]
+    all_cols: list[str] = []
+    for cols in sets:
+        all_cols.extend(c for c in cols if c not in all_cols)
+    m = F.col(measure).cast("double")
+    combined = df.groupingSets(sets, *all_cols).agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(m).alias("mean"),
+        F.coalesce(F.stddev_pop(m), F.lit(0.0)).alias("stddev_pop"),
+        F.var_samp(m).alias("var_samp"),
+    )
+    combined = cut_lineage(combined)
+    n = len(all_cols)
+    out = []
+    for cols in sets:
+        gid = sum(1 << (n - 1 - i) for i, c in enumerate(all_cols) if c not in cols)
+        out.append(
+            combined.where(F.col("_gid") == gid).select(*cols, "rows", "mean", "stddev_pop", "var_samp")
+        )
+    return out
+
+
 def allocation_rows(n: Column, n_rows: Column, sigma: Column, total_weight: Column, total_rows: Column, all_zero: Column) -> Column:
     """The Neyman allocation ``n_h`` of one stratum as a column expression."""
     share = F.when(all_zero, n_rows).otherwise(n_rows * sigma)
@@ -309,8 +338,8 @@ def plan_samples(
     spark = df.sparkSession
     remaining = budget_rows(df, budget_bytes).collect()[0]["row_budget"]
     rows = []
-    for query, cols in column_sets:
-        stats = cut_lineage(strata_stats(df, cols, measure))
+    all_stats = strata_stats_for_sets(df, [cols for _, cols in column_sets], measure)
+    for (query, cols), stats in zip(column_sets, all_stats):
         best = size_for_error(stats, target, confidence).collect()[0]
         fits = best["sample_rows"] <= remaining and best["predicted_error"] <= target
         if fits:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.exprs import revenue
 from tessera.operators.approx import as_full_sample, weighted_totals, with_row_ids
+from tessera.operators.compare import compare_results
 from tessera.operators.sampling import (
     ROW_ID,
     SAMPLE_ROWS,
@@ -67,9 +68,23 @@ SAMPLE_META = (STRATUM, STRATUM_ROWS, SAMPLE_ROWS, ROW_ID)
 # Building and finding samples
 
 
-def sample_catalog(lineitem: DataFrame, budget_bytes: int = BUDGET_BYTES, target: float = ERROR_TARGET) -> DataFrame:
-    """Per column set: strata, chosen size, predicted error and whether it fits the remaining budget."""
-    return plan_samples(lineitem, QUERY_COLUMN_SETS, MEASURE, budget_bytes, target, CONFIDENCE)
+def sample_catalog(
+    lineitem: DataFrame,
+    budget_bytes: int = BUDGET_BYTES,
+    target: float = ERROR_TARGET,
+    through_query: int | None = None,
+) -> DataFrame:
+    """Per column set: strata, chosen size, predicted error and whether it fits the remaining budget.
+
+    Sets are decided in priority order, and a set's decision depends only on
+    the sets before it, so ``through_query`` stops planning after that query's
+    set when only its sample is needed.
+    """
+    sets = list(QUERY_COLUMN_SETS)
+    if through_query is not None:
+        last = [q for q, _ in sets].index(through_query)
+        sets = sets[: last + 1]
+    return plan_samples(lineitem, sets, MEASURE, budget_bytes, target, CONFIDENCE)
 
 
 def build_samples(
@@ -85,7 +100,9 @@ def build_samples(
     catalog always lists every column set. Returns the stored catalog.
     """
     spark = lineitem.sparkSession
-    catalog = catalog if catalog is not None else sample_catalog(lineitem)
+    if catalog is None:
+        through = max(queries) if queries else None
+        catalog = sample_catalog(lineitem, through_query=through)
     entries = catalog.collect()
     for e in entries:
         if not e["usable"] or (queries is not None and e["query"] not in queries):
@@ -366,3 +383,78 @@ def approx_volume_shipping_report(spark: SparkSession, root: str) -> DataFrame:
 def approx_returned_item_report(spark: SparkSession, root: str) -> DataFrame:
     """Top-twenty returned-revenue customers answered from the stored sample when usable."""
     return _approx_report(spark, root, 10)
+
+
+def sample_vs_exact_pricing(spark: SparkSession, root: str, tolerance: float = ERROR_TARGET) -> DataFrame:
+    """Every cell of the sampled pricing summary next to the exact one, flagged when within ``tolerance`` (relative)."""
+    approx = approx_pricing_summary_report(spark, root)
+    exact = w.pricing_summary(load_tpch(spark, root, ["lineitem"]))
+    cols = ["sum_qty", "sum_base_price", "sum_disc_price", "avg_qty", "avg_price", "count_order"]
+    return compare_results(
+        approx,
+        exact,
+        ["l_returnflag", "l_linestatus"],
+        {c: ("rel", tolerance) for c in cols},
+        columns=cols,
+        only_differences=False,
+    )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for the reports whose results are fixed by the data alone.
+
+PRICE_STRATA_STATS_SQL = """
+SELECT l_returnflag, l_linestatus, l_shipdate, CAST(count(*) AS BIGINT) AS rows,
+       avg(CAST(l_extendedprice AS DOUBLE)) AS mean_price,
+       coalesce(stddev_pop(CAST(l_extendedprice AS DOUBLE)), 0) AS stddev_pop,
+       var_samp(CAST(l_extendedprice AS DOUBLE)) AS var_samp
+FROM tpch_lineitem
+GROUP BY l_returnflag, l_linestatus, l_shipdate
+"""
+
+SHIP_DATE_ALLOCATION_SQL = """
+WITH s AS (
+  SELECT l_shipdate, count(*) AS n, coalesce(stddev_pop(CAST(l_extendedprice AS DOUBLE)), 0) AS sd
+  FROM tpch_lineitem GROUP BY l_shipdate
+), t AS (
+  SELECT sum(n * sd) AS w, sum(n) AS total, max(sd) AS smax FROM s
+), a AS (
+  SELECT l_shipdate, n,
+         CASE WHEN 10000 >= total THEN n
+              ELSE least(n, greatest(2, CAST(ceil(round(10000.0 * (CASE WHEN smax = 0 THEN n ELSE n * sd END)
+                                                    / (CASE WHEN smax = 0 THEN total ELSE w END), 6)) AS BIGINT)))
+         END AS k
+  FROM s, t
+)
+SELECT l_shipdate, CAST(n AS BIGINT) AS stratum_rows, CAST(k AS BIGINT) AS sample_rows,
+       CAST(n AS DOUBLE) / k AS weight
+FROM a
+"""
+
+LINE_BUDGET_ROWS_SQL = """
+WITH w AS (
+  SELECT (CASE WHEN l_orderkey IS NULL THEN 0 ELSE 8 END) + (CASE WHEN l_partkey IS NULL THEN 0 ELSE 8 END)
+       + (CASE WHEN l_suppkey IS NULL THEN 0 ELSE 8 END) + (CASE WHEN l_linenumber IS NULL THEN 0 ELSE 8 END)
+       + (CASE WHEN l_quantity IS NULL THEN 0 ELSE 8 END) + (CASE WHEN l_extendedprice IS NULL THEN 0 ELSE 8 END)
+       + (CASE WHEN l_discount IS NULL THEN 0 ELSE 8 END) + (CASE WHEN l_tax IS NULL THEN 0 ELSE 8 END)
+       + coalesce(octet_length(encode(l_returnflag)), 0) + coalesce(octet_length(encode(l_linestatus)), 0)
+       + (CASE WHEN l_shipdate IS NULL THEN 0 ELSE 8 END) + (CASE WHEN l_commitdate IS NULL THEN 0 ELSE 8 END)
+       + (CASE WHEN l_receiptdate IS NULL THEN 0 ELSE 8 END)
+       + coalesce(octet_length(encode(l_shipinstruct)), 0) + coalesce(octet_length(encode(l_shipmode)), 0)
+       + coalesce(octet_length(encode(l_comment)), 0) AS width
+  FROM tpch_lineitem
+)
+SELECT avg(CAST(width AS DOUBLE)) AS avg_row_bytes, CAST(100000000 AS BIGINT) AS budget_bytes,
+       CAST(floor(100000000 / avg(CAST(width AS DOUBLE))) AS BIGINT) AS row_budget
+FROM w
+"""
+
+LOCAL_SUPPLIER_FULL_SQL = """
+SELECT n_name, CAST(sum(l_extendedprice * (1 - l_discount)) AS DOUBLE) AS revenue, 'full' AS source
+FROM tpch_customer, tpch_orders, tpch_lineitem, tpch_supplier, tpch_nation, tpch_region
+WHERE c_custkey = o_custkey AND l_orderkey = o_orderkey AND l_suppkey = s_suppkey
+  AND c_nationkey = s_nationkey AND s_nationkey = n_nationkey AND n_regionkey = r_regionkey
+  AND r_name = 'CELDORIA' AND o_orderdate >= DATE '1994-01-01' AND o_orderdate < DATE '1995-01-01'
+GROUP BY n_name
+ORDER BY revenue DESC
+"""

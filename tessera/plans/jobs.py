@@ -406,3 +406,13 @@ def approx_accuracy_job(spark: SparkSession, root: str) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+# Reference SQL of the segment report, with the four values written out.
+SEGMENT_ORDER_COUNT_REFERENCE_SQL = """
+SELECT p.segment, CAST(count(o.o_orderkey) AS BIGINT) AS orders
+FROM (VALUES ('BUILDING'), ('building'), ('BUILDING '), ('BUILDING'' OR ''a''=''a')) p(segment)
+LEFT JOIN tpch_customer c ON c.c_mktsegment = p.segment
+LEFT JOIN tpch_orders o ON o.o_custkey = c.c_custkey
+GROUP BY p.segment
+"""

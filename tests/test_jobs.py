@@ -186,3 +186,15 @@ def test_load_job_counts(spark, sf001):
         assert r["rows_written"] == r["rows_read"] - r["repeats_dropped"] - r["rows_quarantined"]
     # Re-sent lines (same order and line number, other values) are quarantined.
     assert got["tpch_lineitem"]["rows_quarantined"] > 0
+
+
+def test_compare_results(spark):
+    # Invented result tables: one changed value, one value within tolerance, one missing row.
+    left = spark.createDataFrame([("a", 1.0, 10), ("b", 2.0, 20), ("c", None, 30)], "k string, x double, n long")
+    right = spark.createDataFrame([("a", 1.05, 10), ("b", 2.5, 20), ("d", 1.0, 1)], "k string, x double, n long")
+    from tessera.operators.compare import compare_results
+
+    diffs = {(r["k"], r["column"], r["presence"]) for r in compare_results(left, right, ["k"], {"x": ("rel", 0.1)}).collect()}
+    assert ("a", "x", "both") not in diffs and ("b", "x", "both") in diffs
+    assert ("c", "x", "left_only") in diffs and ("d", "n", "right_only") in diffs
+    assert ("b", "n", "both") not in diffs
