@@ -255,9 +255,9 @@ def estimate_mean(sample: DataFrame, measure: str, confidence: float = 0.95) ->
 def _predicted(stats_k: DataFrame, z: float) -> DataFrame:
     """Per candidate ``k``: Σ n_h and the predicted relative error of the mean."""
     s2 = F.when(F.col("rows") > 1, F.col("stddev_pop") ** 2 * F.col("rows") / (F.col("rows") - 1)).otherwise(F.lit(0.0))
-    term = F.col("rows") * F.col("rows") * (F.lit(1.0) - F.col("n_h") / F.col("rows")) * s2 / F.col("n_h")
-    agg = stats_k.groupBy("k", "requested").agg(
-        F.sum("n_h").alias("sample_rows"),
+    term = F.col("rows") * F.col("rows") * (F.lit(1.0) - F.col("_n_h") / F.col("rows")) * s2 / F.col("_n_h")
+    agg = stats_k.groupBy("_k", "_requested").agg(
+        F.sum("_n_h").alias("sample_rows"),
         F.sum(term).alias("_var"),
         F.sum(F.col("rows") * F.col("mean")).alias("_sum"),
         F.sum("rows").alias("_total_rows"),
@@ -265,7 +265,7 @@ def _predicted(stats_k: DataFrame, z: float) -> DataFrame:
     mean = F.col("_sum") / F.col("_total_rows")
     se = F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))) / F.col("_total_rows")
     err = F.when(mean == 0, F.lit(float("inf"))).otherwise(F.lit(z) * se / F.abs(mean))
-    return agg.select("k", "requested", "sample_rows", err.alias("predicted_error"))
+    return agg.select("_k", "_requested", "sample_rows", err.alias("predicted_error"))
 
 
 def size_for_error(
@@ -293,18 +293,18 @@ def size_for_error(
         sizes.append(sizes[-1] * growth)
     # Each stratum row is repeated once per candidate size.
     candidates = F.array(
-        *[F.struct(F.lit(k).alias("k"), F.lit(int(v)).cast("bigint").alias("requested")) for k, v in enumerate(sizes)]
+        *[F.struct(F.lit(k).alias("_k"), F.lit(int(v)).cast("bigint").alias("_requested")) for k, v in enumerate(sizes)]
     )
     stats_k = (
         stats.withColumn("_cand", F.explode(candidates))
-        .select("*", "_cand.k", "_cand.requested")
+        .select("*", "_cand._k", "_cand._requested")
         .drop("_cand")
-        .withColumn("n_h", _allocation_from_totals(totals, F.col("requested").cast("double")))
+        .withColumn("_n_h", _allocation_from_totals(totals, F.col("_requested").cast("double")))
     )
-    predicted = sorted(_predicted(stats_k, z).collect(), key=lambda r: r["k"])
+    predicted = sorted(_predicted(stats_k, z).collect(), key=lambda r: r["_k"])
     chosen = next((r for r in predicted if r["predicted_error"] <= target), predicted[-1])
     return stats.sparkSession.createDataFrame(
-        [(h, int(chosen["requested"]), int(chosen["sample_rows"]), float(chosen["predicted_error"]), int(chosen["k"]) + 1)],
+        [(h, int(chosen["_requested"]), int(chosen["sample_rows"]), float(chosen["predicted_error"]), int(chosen["_k"]) + 1)],
         "strata bigint, requested_rows bigint, sample_rows bigint, predicted_error double, tries int",
     )
 
