@@ -18,6 +18,7 @@ from tessera.functions.exprs import revenue
 from tessera.operators.cube import FUNCTIONS, cube, cube_state, label_column, merge_cube_state
 from tessera.plans import approximate as ap
 from tessera.plans import workload as w
+from tessera.plans.sql import run_sql
 from tessera.sources.schemas import TPCH_TABLES, lineorder_schema, tpch_schema
 from tessera.sources.storage import VersionedTable, new_work_dir
 from tessera.sources.tables import (
@@ -301,11 +302,11 @@ def orders_per_segment(spark: SparkSession, tables, segments: Sequence[str]) ->
     The values travel as one bound array literal, never as query text, so a
     value like ``x' OR 'a'='a`` is just a string that matches nothing.
     """
-    return spark.sql(
+    return run_sql(
+        spark,
         SEGMENT_ORDER_COUNT_SQL,
-        args={"segments": list(segments)},
-        orders=tables["orders"],
-        customer=tables["customer"],
+        {"orders": tables["orders"], "customer": tables["customer"]},
+        {"segments": list(segments)},
     ).select("segment", F.col("orders").cast("bigint"))
 
 
