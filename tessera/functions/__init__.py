@@ -2,7 +2,6 @@
 
 from tessera.functions.exprs import (
     DECIMAL_TEXT_PATTERN,
-    as_double,
     hash_uniform,
     numeric_measure,
     revenue,
@@ -12,7 +11,6 @@ from tessera.functions.exprs import (
 
 __all__ = [
     "DECIMAL_TEXT_PATTERN",
-    "as_double",
     "hash_uniform",
     "numeric_measure",
     "revenue",

@@ -6,8 +6,6 @@ expressions compile into whole-stage code and never leave the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,10 +37,6 @@ def revenue(price: str | Column = "l_extendedprice", discount: str | Column = "l
     return col_of(price) * (F.lit(1) - col_of(discount))
 
 
-def as_double(c: str | Column) -> Column:
-    return col_of(c).cast("double")
-
-
 def text_number(c: str | Column) -> Column:
     """Read a text measure as a number; anything that is not a plain decimal gives NULL."""
     c = col_of(c)
@@ -57,13 +51,6 @@ def numeric_measure(df: DataFrame, measure: str) -> Column:
     return F.col(measure)
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def stored_width(df: DataFrame) -> Column:
     """Logical width of a row in bytes: UTF-8 length of strings, 8 for any other value, 0 for NULL."""
     terms = []

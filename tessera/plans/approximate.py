@@ -28,7 +28,6 @@ from tessera.operators.sampling import (
     SAMPLE_ROWS,
     STRATUM,
     STRATUM_ROWS,
-    WEIGHT,
     allocate,
     budget_rows,
     estimate_mean,

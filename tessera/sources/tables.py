@@ -6,7 +6,7 @@ does not match fails at once instead of producing silently wrong columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,9 +156,3 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
             .csv(path)
         )
     raise ValueError(f"unknown format {fmt!r}")
-
-
-def bind(tables: Mapping[str, DataFrame], **extra: DataFrame) -> dict[str, DataFrame]:
-    merged = dict(tables)
-    merged.update(extra)
-    return merged

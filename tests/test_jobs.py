@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import duck, same_rows
-from tessera.operators.cube import cube, cube_state, label_cells, merge_cube_state
+from tessera.operators.cube import cube, cube_state, label_cells
 from tessera.plans import jobs
+from tessera.plans.workload_sql import PRICING_SUMMARY_SQL
 from tessera.sources.schemas import LINEORDER_DDL, lineorder_schema
 from tessera.sources.storage import VersionedTable
 from tessera.sources.tables import read_delimited, read_name_file, read_table
@@ -144,9 +144,7 @@ def test_name_file_keeps_every_line(spark, scratch_dir):
 
 def test_round_trip(spark, sf001):
     got = rows_of(jobs.result_round_trip(spark, sf001))
-    expected = duck(sf001).execute(
-        __import__("tessera.plans.workload_sql", fromlist=["x"]).PRICING_SUMMARY_SQL
-    ).fetchall()
+    expected = duck(sf001).execute(PRICING_SUMMARY_SQL).fetchall()
     assert same_rows(got, expected) == ""
 
 

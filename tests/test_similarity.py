@@ -11,7 +11,6 @@ from tessera.operators.similarity import (
     STRATEGIES,
     assign_anchors,
     distinct_values,
-    similar_rows,
     similar_value_pairs,
     similarity_join,
 )
