@@ -36,8 +36,11 @@ from pyspark.sql import functions as F
 STRATEGIES = ("auto", "deletions", "segments", "anchor", "cartesian")
 
 # Longest string handled by deletion signatures, per threshold: t + 1 signatures
-# per string at t = 1, about length^2 / 2 at t = 2.
-_DELETION_CUTOFF = {0: 1 << 30, 1: 64, 2: 16}
+# per string at t = 1, about length^2 / 2 at t = 2. Below the cut-off a
+# signature can only be shared by strings one or two insertions away from it,
+# so candidate groups stay small however much data there is; above it,
+# Pass-Join pieces are long enough to be selective.
+_DELETION_CUTOFF = {0: 1 << 30, 1: 64, 2: 24}
 
 
 def deletion_cutoff(threshold: int) -> int:
@@ -159,9 +162,7 @@ def _anchor_candidates(values: DataFrame, threshold: int, anchors: int, seed: in
 
 def _verify(candidates: DataFrame, threshold: int) -> DataFrame:
     """Drop repeated candidates, then keep pairs within ``threshold`` with their exact distance."""
-    c = candidates.distinct().where(
-        F.abs(F.char_length("left") - F.char_length("right")) <= F.lit(threshold)
-    )
+    c = candidates.where(F.abs(F.char_length("left") - F.char_length("right")) <= F.lit(threshold)).distinct()
     d = F.levenshtein(F.col("left"), F.col("right"), threshold)
     return c.select("left", "right", d.alias("distance")).where(
         (F.col("distance") >= F.lit(0)) & (F.col("distance") <= F.lit(threshold))
