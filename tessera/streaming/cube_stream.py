@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,26 +37,25 @@ def fold_batch(table: VersionedTable, batch: DataFrame, batch_id: int, dims: Seq
     table.commit(merged, batch_id)
 
 
-def run_cube_stream(
+def start_cube_stream(
     spark: SparkSession,
     source_dir: str,
     schema: T.StructType,
     dims: Sequence[str],
     measure: str,
-    table_path: str,
+    table: VersionedTable,
     checkpoint_path: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int = 1,
     until_caught_up: bool = True,
-) -> VersionedTable:
-    """Run the cube stream over Parquet files arriving in ``source_dir``.
+    interval: str = "10 seconds",
+) -> StreamingQuery:
+    """Start the stream that folds Parquet files arriving in ``source_dir`` into ``table``.
 
-    With ``until_caught_up`` the stream processes everything present and
-    stops (``availableNow``); otherwise it keeps running and the caller owns
-    the returned query through Spark's stream manager.
+    With ``until_caught_up`` it processes what is present and stops
+    (``availableNow``); otherwise it runs every ``interval`` until stopped.
     """
     dims = list(dims)
-    table = VersionedTable(table_path)
     stream = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", file_glob)
@@ -63,17 +63,36 @@ def run_cube_stream(
         .parquet(source_dir)
         .select(*dims, measure)
     )
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: fold_batch(table, df, bid, dims, measure))
-        .option("checkpointLocation", checkpoint_path)
+    writer = stream.writeStream.foreachBatch(lambda df, bid: fold_batch(table, df, bid, dims, measure)).option(
+        "checkpointLocation", checkpoint_path
     )
     if until_caught_up:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    else:
-        writer.trigger(processingTime="10 seconds").start()
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=interval).start()
+
+
+def run_cube_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: T.StructType,
+    dims: Sequence[str],
+    measure: str,
+    table_path: str,
+    checkpoint_path: str,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int = 1,
+) -> VersionedTable:
+    """Fold every file present in ``source_dir`` into the cube at ``table_path`` and stop.
+
+    Run it again with the same checkpoint to pick up files that arrived since.
+    """
+    table = VersionedTable(table_path)
+    query = start_cube_stream(
+        spark, source_dir, schema, dims, measure, table, checkpoint_path, file_glob, max_files_per_trigger
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return table
 
 
