@@ -417,3 +417,34 @@ LEFT JOIN tpch_customer c ON c.c_mktsegment = p.segment
 LEFT JOIN tpch_orders o ON o.o_custkey = c.c_custkey
 GROUP BY p.segment
 """
+
+
+def sample_group_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """For each sampled query, how many of the exact answer's groups the sampled answer contains.
+
+    Top-k queries are compared on all their groups, before the cut. Returns
+    ``query, source, exact_groups, sampled_groups, covered_groups, coverage``.
+    """
+    store = ap.fresh_store(spark, root, queries=ap.SAMPLED_QUERIES)
+    tables = load_tpch(spark, root)
+    rows = []
+    for q in ap.SAMPLED_QUERIES:
+        exact, keys, _ = _exact_groups(tables, q)
+        sample, _ = store.sample_for(q)
+        source = "sample" if sample is not None else "full"
+        sampled_tables = dict(tables)
+        if sample is not None:
+            sampled_tables["lineitem"] = sample
+        sampled, _, _ = _exact_groups(sampled_tables, q)
+        exact_keys = exact.select(*keys).distinct()
+        sampled_keys = sampled.select(*keys).distinct()
+        cond = F.lit(True)
+        for k in keys:
+            cond = cond & exact_keys[k].eqNullSafe(sampled_keys[k])
+        counts = exact_keys.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
+        covered = exact_keys.join(sampled_keys, cond, "left_semi").count()
+        rows.append((q, source, int(counts), int(sampled_keys.count()), int(covered)))
+    out = spark.createDataFrame(
+        rows, "query int, source string, exact_groups bigint, sampled_groups bigint, covered_groups bigint"
+    )
+    return out.withColumn("coverage", F.try_divide(F.col("covered_groups").cast("double"), F.col("exact_groups")))

@@ -230,3 +230,17 @@ def test_fallback_table(spark, sf001):
         assert (r["qcs"] is None) == (r["source"] == "full")
         if q not in (1, 3, 7, 10):
             assert r["source"] == "full"
+
+
+def test_group_coverage(spark, sf001):
+    from tessera.plans.jobs import sample_group_coverage
+
+    rows = {r["query"]: r for r in sample_group_coverage(spark, sf001).collect()}
+    assert sorted(rows) == [1, 3, 7, 10]
+    for r in rows.values():
+        assert 0 <= r["covered_groups"] <= r["exact_groups"]
+        assert r["covered_groups"] <= r["sampled_groups"]
+        if r["source"] == "full":
+            assert r["coverage"] == 1.0
+    # Every (flag, status) group holds many rows, so the sample keeps them all.
+    assert rows[1]["coverage"] == 1.0
