@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.exprs import revenue
-from tessera.operators.approx import as_full_sample, weighted_totals, with_row_ids
+from tessera.operators.approx import exact_totals, weighted_totals, with_row_ids
 from tessera.operators.compare import compare_results
 from tessera.operators.sampling import (
     ROW_ID,
@@ -158,21 +158,24 @@ def fresh_store(spark: SparkSession, root: str, queries: Sequence[int] | None =
 # Approximate workload queries
 
 
-def _fact(t: Mapping[str, DataFrame], sample: DataFrame | None) -> tuple[dict, str]:
+def _fact(t: Mapping[str, DataFrame], sample: DataFrame | None) -> tuple[dict, str, object, tuple[str, ...]]:
+    """Tables with the fact table swapped for its sample, the answer's source, the totals function and sample columns.
+
+    Without a sample the full tables answer with plain exact aggregation.
+    """
     tables = dict(t)
     if sample is None:
-        tables["lineitem"] = as_full_sample(t["lineitem"])
-        return tables, "full"
+        return tables, "full", exact_totals, ()
     tables["lineitem"] = with_row_ids(sample)
-    return tables, "sample"
+    return tables, "sample", weighted_totals, SAMPLE_META
 
 
 def approx_pricing_summary(t: Mapping[str, DataFrame], sample: DataFrame | None, days: int = 90) -> DataFrame:
     """Pricing summary from the sample: weighted sums and counts with standard errors."""
-    tables, source = _fact(t, sample)
+    tables, source, totals, _ = _fact(t, sample)
     cutoff = dt.date(1998, 12, 1) - dt.timedelta(days=int(days))
     li = tables["lineitem"].where(F.col("l_shipdate") <= F.lit(cutoff))
-    est = weighted_totals(
+    est = totals(
         li,
         ["l_returnflag", "l_linestatus"],
         {
@@ -201,9 +204,9 @@ def approx_pricing_summary(t: Mapping[str, DataFrame], sample: DataFrame | None,
 
 def approx_shipping_priority(t: Mapping[str, DataFrame], sample: DataFrame | None) -> DataFrame:
     """Ten orders with the highest estimated revenue, with standard errors."""
-    tables, source = _fact(t, sample)
-    rows = w.shipping_priority_lines(tables, keep=SAMPLE_META)
-    est = weighted_totals(rows, w.SHIPPING_PRIORITY_GROUP, {"revenue": revenue()})
+    tables, source, totals, keep = _fact(t, sample)
+    rows = w.shipping_priority_lines(tables, keep=keep)
+    est = totals(rows, w.SHIPPING_PRIORITY_GROUP, {"revenue": revenue()})
     return (
         est.orderBy(F.col("revenue").desc_nulls_last(), "o_orderdate", "l_orderkey")
         .limit(10)
@@ -218,9 +221,9 @@ def approx_local_supplier_volume(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def approx_volume_shipping(t: Mapping[str, DataFrame], sample: DataFrame | None) -> DataFrame:
     """Shipping volume between two nations per direction and year, with standard errors."""
-    tables, source = _fact(t, sample)
-    rows = w.volume_shipping_lines(tables, keep=SAMPLE_META)
-    est = weighted_totals(rows, w.VOLUME_SHIPPING_GROUP, {"revenue": revenue()})
+    tables, source, totals, keep = _fact(t, sample)
+    rows = w.volume_shipping_lines(tables, keep=keep)
+    est = totals(rows, w.VOLUME_SHIPPING_GROUP, {"revenue": revenue()})
     return est.select(*w.VOLUME_SHIPPING_GROUP, "revenue", "revenue_se", F.lit(source).alias("source")).orderBy(
         *w.VOLUME_SHIPPING_GROUP
     )
@@ -228,9 +231,9 @@ def approx_volume_shipping(t: Mapping[str, DataFrame], sample: DataFrame | None)
 
 def approx_returned_item_reporting(t: Mapping[str, DataFrame], sample: DataFrame | None) -> DataFrame:
     """Twenty customers with the highest estimated returned revenue, with standard errors."""
-    tables, source = _fact(t, sample)
-    rows = w.returned_item_lines(tables, keep=SAMPLE_META)
-    est = weighted_totals(rows, w.RETURNED_ITEM_GROUP, {"revenue": revenue()})
+    tables, source, totals, keep = _fact(t, sample)
+    rows = w.returned_item_lines(tables, keep=keep)
+    est = totals(rows, w.RETURNED_ITEM_GROUP, {"revenue": revenue()})
     return (
         est.orderBy(F.col("revenue").desc_nulls_last(), "c_custkey")
         .limit(20)

@@ -244,3 +244,16 @@ def test_group_coverage(spark, sf001):
             assert r["coverage"] == 1.0
     # Every (flag, status) group holds many rows, so the sample keeps them all.
     assert rows[1]["coverage"] == 1.0
+
+
+def test_full_table_fallback_is_exact(spark, sf001):
+    t = load_tpch(spark, sf001)
+    got = {(r[0], r[1]): r for r in ap.approx_pricing_summary(t, None).collect()}
+    from tessera.plans.workload import pricing_summary
+
+    for e in pricing_summary(t).collect():
+        g = got[(e["l_returnflag"], e["l_linestatus"])]
+        assert g["source"] == "full" and g["sum_qty_se"] == 0.0
+        assert math.isclose(g["sum_qty"], e["sum_qty"]) and g["count_order"] == e["count_order"]
+    q7 = ap.approx_volume_shipping(t, None).collect()
+    assert q7 and all(r["revenue_se"] == 0.0 and r["source"] == "full" for r in q7)
