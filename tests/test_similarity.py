@@ -193,3 +193,18 @@ def test_document_words(spark, sf0001):
     )
     got = {tuple(r) for r in sim.similar_document_words(spark, sf0001).collect()}
     assert expected and got == expected
+
+
+@pytest.mark.parametrize("anchors,seed", [(1, 1), (3, 7), (50, 100)])
+def test_anchor_strategy_independent_of_anchor_choice(spark, anchors, seed):
+    df = spark.createDataFrame([(n,) for n in ODD_NAMES], "name string")
+    values = distinct_values(df, "name")
+    got = {tuple(r) for r in similar_value_pairs(values, 1, "anchor", anchors=anchors, seed=seed).collect()}
+    assert got == brute_pairs(ODD_NAMES, 1)
+
+
+def test_pairs_survive_repartition(spark, sf001):
+    names = read_table(spark, sf001, "author_names")
+    a = {tuple(r) for r in similarity_join(names, "name", 1).collect()}
+    b = {tuple(r) for r in similarity_join(names.repartition(13, "rec_id"), "name", 1).collect()}
+    assert a == b
