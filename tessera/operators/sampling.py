@@ -306,11 +306,15 @@ def size_for_error(
         .drop("_cand")
         .withColumn("_n_h", _allocation_from_totals(totals, F.col("_requested").cast("double")))
     )
+    schema = "strata bigint, requested_rows bigint, sample_rows bigint, predicted_error double, tries int"
+    if h == 0:
+        # No rows: the first candidate already keeps everything there is.
+        return stats.sparkSession.createDataFrame([(0, sizes[0], 0, 0.0, 1)], schema)
     predicted = sorted(_predicted(stats_k, z).collect(), key=lambda r: r["_k"])
     chosen = next((r for r in predicted if r["predicted_error"] <= target), predicted[-1])
     return stats.sparkSession.createDataFrame(
         [(h, int(chosen["_requested"]), int(chosen["sample_rows"]), float(chosen["predicted_error"]), int(chosen["_k"]) + 1)],
-        "strata bigint, requested_rows bigint, sample_rows bigint, predicted_error double, tries int",
+        schema,
     )
 
 
@@ -341,7 +345,7 @@ def plan_samples(
     requested_rows, sample_rows, predicted_error, usable``.
     """
     spark = df.sparkSession
-    remaining = budget_rows(df, budget_bytes).collect()[0]["row_budget"]
+    remaining = budget_rows(df, budget_bytes).collect()[0]["row_budget"] or 0
     rows = []
     all_stats = strata_stats_for_sets(df, [cols for _, cols in column_sets], measure)
     for (query, cols), stats in zip(column_sets, all_stats):
