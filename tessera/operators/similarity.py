@@ -69,13 +69,55 @@ def _deletion_variants_sql(value: str, k: int) -> str:
     return expr
 
 
+def _delete_at(value: Column, positions: list[Column]) -> Column:
+    """``value`` without the characters at the given increasing 1-based positions."""
+    parts, start = [], F.lit(1)
+    for p in positions:
+        parts.append(F.substr(value, start, p - start))
+        start = p + F.lit(1)
+    parts.append(F.substr(value, start, F.char_length(value) - start + F.lit(1)))
+    return F.concat(*parts)
+
+
 def deletion_signatures(values: DataFrame, threshold: int, max_length: int | None = None) -> DataFrame:
-    """``(signature, value)`` rows: each value with every deletion of up to ``threshold`` characters."""
+    """``(signature, value)`` rows: each value with every deletion of up to ``threshold`` characters.
+
+    Up to two deletions the variants come from exploding deleted positions
+    per value (one row per set of deleted positions) and plain string
+    expressions, skipping deletions that would repeat a variant within a run
+    of equal letters; larger
+    thresholds (used only for strings of at most ``threshold`` characters)
+    build the variants as arrays.
+    """
     v = values
     if max_length is not None:
         v = v.where(F.char_length("value") <= max_length)
-    variants = F.expr(_deletion_variants_sql("value", threshold))
-    return v.select(F.explode(variants).alias("signature"), "value")
+    if threshold > 2:
+        variants = F.expr(_deletion_variants_sql("value", threshold))
+        return v.select(F.explode(variants).alias("signature"), "value")
+    val, n = F.col("value"), F.char_length("value")
+
+    def first_of_run(p: Column) -> Column:
+        # Deleting any letter of a run of equal letters gives the same string,
+        # so only the first letter of a run (or one right after a deleted
+        # position) is deleted: a run of one letter cannot flood a join key.
+        return (p == 1) | (F.substr(val, p, F.lit(1)) != F.substr(val, p - F.lit(1), F.lit(1)))
+
+    if threshold == 1:
+        rows = v.select("value", F.explode(F.sequence(F.lit(0), n)).alias("_i"))
+        rows = rows.where((F.col("_i") == 0) | first_of_run(F.col("_i")))
+        sig = F.when(F.col("_i") == 0, val).otherwise(_delete_at(val, [F.col("_i")]))
+        return rows.select(sig.alias("signature"), "value")
+    # Pairs 0 <= i <= j <= n: (0, 0) deletes nothing, (0, j) deletes position
+    # j and 1 <= i < j deletes both; (i, i) for i >= 1 is dropped.
+    rows = v.select("value", F.explode(F.sequence(F.lit(0), n)).alias("_i"))
+    rows = rows.select("value", "_i", F.explode(F.sequence(F.col("_i"), F.char_length("value"))).alias("_j"))
+    i, j = F.col("_i"), F.col("_j")
+    none_or_one = (i == 0) & ((j == 0) | first_of_run(j))
+    two = (i >= 1) & (i < j) & first_of_run(i) & ((j == i + 1) | first_of_run(j))
+    rows = rows.where(none_or_one | two)
+    sig = F.when(j == 0, val).when(i == 0, _delete_at(val, [j])).otherwise(_delete_at(val, [i, j]))
+    return rows.select(sig.alias("signature"), "value")
 
 
 def _segment_start_len(length: Column, i: Column, pieces: int) -> tuple[Column, Column]:

@@ -208,3 +208,19 @@ def test_pairs_survive_repartition(spark, sf001):
     a = {tuple(r) for r in similarity_join(names, "name", 1).collect()}
     b = {tuple(r) for r in similarity_join(names.repartition(13, "rec_id"), "name", 1).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("t", [1, 2])
+def test_pairs_across_the_deletion_cutoff(spark, t):
+    from tessera.operators.similarity import deletion_cutoff
+
+    cut = deletion_cutoff(t)
+    # Invented strings just below, at and just above the cut-off, one or two edits apart.
+    base = "ab" * cut
+    values = set()
+    for n in range(cut - 2, cut + 3):
+        s = base[:n]
+        values.update({s, s[:-1], s + "z", "q" + s[1:], s[:3] + s[4:], s[:2] + "zz" + s[4:]})
+    df = spark.createDataFrame([(v,) for v in sorted(values)], "value string")
+    got = {tuple(r) for r in similar_value_pairs(df, t).collect()}
+    assert got == brute_pairs(values, t)
