@@ -1 +1,69 @@
-"""From raw documents to a training corpus in shards: filter, de-duplicate, decontaminate, mix, shard."""
+"""From raw documents to a training corpus in shards: filter, de-duplicate, decontaminate, mix, shard.
+
+Each stage takes ``(spark, docs, root)`` and returns the documents that go on,
+with the columns it was given; the last one adds the shard. ``root`` holds the
+tables ``documents``, ``labels`` and ``benchmark``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.llm.decontamination import cut_benchmark_text, find_benchmark_text
+from tessera.llm.intermediate import stored
+from tessera.llm.mixing import mix_sources, repeat_documents
+from tessera.llm.near_duplicates import near_duplicate_groups
+from tessera.llm.sharding import SHARDS, assign_shards
+from tessera.llm.toxicity import learn_toxicity, score_toxicity
+from tessera.sources.tables import read_table
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that the toxicity model rejects."""
+    model = learn_toxicity(docs, read_table(spark, root, "labels"))
+    return score_toxicity(docs, model, column="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the document with the smallest id of every near-duplicate group."""
+    groups = near_duplicate_groups(docs)
+    copies = groups.where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def cut_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Take benchmark passages out of the texts; a document that held nothing else goes."""
+    found = cut_benchmark_text(find_benchmark_text(docs, read_table(spark, root, "benchmark")))
+    hit = F.size("hits") > 0
+    left = found.where(~hit | F.col("text").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"))
+    return left.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars"))).select(
+        *[F.col(c).cast(t).alias(c) for c, t in docs.dtypes]
+    )
+
+
+def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Repeat or thin out the documents of each source to its target."""
+    return repeat_documents(mix_sources(docs))
+
+
+def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Add the ``shard`` of every document."""
+    return assign_shards(docs, "doc_id", [1.0] * SHARDS)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", cut_benchmark),
+    ("source mix", mix),
+    ("sharding", shard),
+]
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all stages to ``documents``, each to the written result of the one before."""
+    docs = read_table(spark, root, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, root), f"corpus-{name.replace(' ', '-')}")
+    return STAGES[-1][1](spark, docs, root)

@@ -81,12 +81,12 @@ class Phrases:
         return phrase, source[at]
 
 
-def _search(phrases: Phrases):
+def _search(phrases: Phrases, text_column: str):
     """Arrow function: add the occurrences of one block of phrases to those found so far."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in pieces(batch.column("text")):
+            for first, end, data, offsets in pieces(batch.column(text_column)):
                 part = batch.slice(first, end - first)
                 data = lower_ascii(data)
                 starts, ends, bounds = words(data, offsets, LETTERS_DIGITS)
@@ -115,16 +115,13 @@ def _search(phrases: Phrases):
                     ]
                     found = {phrases.items[i] for p in np.unique(phrase[own]) for i in phrases.owners[p]}
                     items[k] = sorted(found.union(items[k]) - {None})
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("id"),
-                        part.column("text"),
-                        pa.array(np.diff(bounds)),
-                        pa.array(hits, pa.list_(_SPAN)),
-                        pa.array(items, pa.list_(pa.string())),
-                    ],
-                    names=["id", "text", "n_words", "hits", "items"],
-                )
+                found_here = {
+                    "n_words": pa.array(np.diff(bounds)),
+                    "hits": pa.array(hits, pa.list_(_SPAN)),
+                    "items": pa.array(items, pa.list_(pa.string())),
+                }
+                columns = [found_here.get(name, part.column(k)) for k, name in enumerate(part.schema.names)]
+                yield pa.RecordBatch.from_arrays(columns, names=part.schema.names)
 
     return run
 
@@ -133,29 +130,27 @@ def find_benchmark_text(
     documents: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    id_column: str = "doc_id",
     text_column: str = "text",
     item_column: str = "item_id",
     item_text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Every document with its words that lie inside a benchmark passage.
+    """``documents`` with their words that lie inside a benchmark passage.
 
     A passage is ``window`` consecutive words of an item, or the whole of a
     shorter one; words are runs of letters, digits and non-ASCII characters,
-    compared without ASCII case. Returns the id, the text, ``n_words``, ``hits``
-    (merged spans, as word and as byte positions, ends exclusive) and ``items``
-    (ids of the items found, as sorted strings). Null and empty texts have no
-    words and match nothing; an item without an id still marks words. Other
-    columns are ignored, and repeated rows are answered row by row.
+    compared without ASCII case. Adds ``n_words``, ``hits`` (merged spans, as word
+    and as byte positions, ends exclusive) and ``items`` (ids of the items found,
+    as sorted strings); columns of these names are replaced. Null and empty texts
+    have no words and match nothing; an item without an id still marks words.
+    Repeated rows are answered row by row.
     """
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text"))
     items = items.where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + int(total) // block_bytes
-    out = documents.select(
-        F.col(id_column).alias("id"),
-        F.col(text_column).alias("text"),
+    out = documents.drop("n_words", "hits", "items").select(
+        "*",
         F.lit(0).cast("bigint").alias("n_words"),
         F.expr(f"cast(array() as {_SPAN_DDL})").alias("hits"),
         F.expr("cast(array() as array<string>)").alias("items"),
@@ -164,35 +159,36 @@ def find_benchmark_text(
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         phrases = Phrases(sorted((tuple(r) for r in chosen.toLocalIterator()), key=str), window)
-        out = out.mapInArrow(_search(phrases), schema)
-    return out.withColumnRenamed("id", id_column).withColumnRenamed("text", text_column)
+        out = out.mapInArrow(_search(phrases, text_column), schema)
+    return out
 
 
-def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow function: take the ``hits`` out of ``text``; the other columns stay."""
-    for batch in batches:
-        at = batch.schema.get_field_index("text")
-        texts = []
-        for text, hits in zip(batch.column(at), batch.column("hits").to_pylist(), strict=True):
-            value = text.as_py()
-            if hits:
-                raw, done, rest = value.encode(), 0, []
-                for span in hits:
-                    rest.append(raw[done : span["first_byte"]])
-                    done = span["last_byte"]
-                value = b"".join([*rest, raw[done:]]).decode()
-            texts.append(value)
-        yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+def cut_benchmark_text(found: DataFrame, text_column: str = "text") -> DataFrame:
+    """The result of :func:`find_benchmark_text` with the passages taken out of its texts."""
 
-
-def cut_benchmark_text(found: DataFrame) -> DataFrame:
-    """The result of :func:`find_benchmark_text` with the passages taken out of ``text``."""
-    return found.mapInArrow(_without_spans, found.schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(text_column)
+            texts = []
+            for text, hits in zip(batch.column(at), batch.column("hits").to_pylist(), strict=True):
+                value = text.as_py()
+                if hits:
+                    raw, done, rest = value.encode(), 0, []
+                    for span in hits:
+                        rest.append(raw[done : span["first_byte"]])
+                        done = span["last_byte"]
+                    value = b"".join([*rest, raw[done:]]).decode()
+                texts.append(value)
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+
+    return found.mapInArrow(run, found.schema)
 
 
 def benchmark_overlap_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document: words, words inside benchmark passages, and which items it holds."""
-    found = find_benchmark_text(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    found = find_benchmark_text(
+        read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "benchmark")
+    )
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, x: total + x["last"] - x["first"])
     return found.select(
         "doc_id",
