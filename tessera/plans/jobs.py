@@ -121,18 +121,18 @@ def quantity_cube_report(state: DataFrame, dims: Sequence[str] = QUANTITY_DIMS)
 STREAM_DIMS = ("lo_orderpriority", "lo_shipmode")
 
 
-def lineorder_stream_cube(spark: SparkSession, root: str, file_glob: str = "lineorder.parquet") -> DataFrame:
-    """Revenue cube over priority and ship mode, kept by a stream over the lineorder files in ``root``."""
+def lineorder_stream_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue cube over priority and ship mode, kept by a stream over the files of the lineorder table in ``root``."""
     work = new_work_dir(spark, "cube-stream")
     table = run_cube_stream(
         spark,
-        root,
+        # As a pattern, the path may name a single file or a folder of part files.
+        f"{table_path(root, 'lineorder')}*",
         lineorder_schema(),
         STREAM_DIMS,
         "lo_revenue",
         f"{work}/cube",
         f"{work}/checkpoint",
-        file_glob=file_glob,
     )
     return cube_report(table.read(spark), STREAM_DIMS, "revenue")
 

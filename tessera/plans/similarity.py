@@ -21,7 +21,7 @@ from tessera.sources.schemas import NAME_FILE_DDL, ddl_schema
 from tessera.sources.tables import read_name_file, read_table
 
 # Tokens kept as words: 4 to 20 lower-case ASCII letters, nothing else.
-WORD_PATTERN = r"^[a-z]{4,20}$"
+WORD_PATTERN = r"\A[a-z]{4,20}\z"
 
 
 def author_pairs_within_two(spark: SparkSession, root: str) -> DataFrame:

@@ -56,20 +56,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 class VersionedTable:
     """A Parquet table whose updates become visible all at once.
 
-    Each version is written to its own folder; a version counts only once a
-    one-row commit record naming it has been written after the data. A job
-    that fails part-way leaves an uncommitted folder that readers ignore, so
-    the table keeps its previous contents.
+    Each version is written to a new folder of its own; it counts only once a
+    one-row commit record naming that folder has been written after the data. A
+    job that fails part-way leaves a folder that no record names: readers ignore
+    it, and the next commit writes elsewhere.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self._written: list[str] = []
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.parquet(f"{self.path}/_commits")
+            return spark.read.schema("version bigint, batch_id bigint, folder string").parquet(f"{self.path}/_commits/*")
         except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            if "PATH_NOT_FOUND" in str(exc):
                 return None
             raise
 
@@ -77,24 +78,38 @@ class VersionedTable:
         commits = self._commits(spark)
         if commits is None:
             return None
-        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        row = commits.orderBy(F.col("version").desc(), "folder").limit(1).collect()
         return row[0].asDict() if row else None
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         last = self.latest(spark)
         if last is None:
             return None
-        return spark.read.parquet(f"{self.path}/v{last['version']}")
+        return spark.read.parquet(f"{self.path}/{last['folder']}")
 
     def commit(self, df: DataFrame, batch_id: int = -1) -> int:
-        """Write ``df`` as the next version and make it current; returns the version."""
+        """Write ``df`` as the next version and make it current; returns the version.
+
+        The table remembers the highest ``batch_id`` it was ever given, so a
+        commit without one doesn't make a stream fold its last batch in again.
+        """
         spark = df.sparkSession
-        last = self.latest(spark)
-        version = 0 if last is None else int(last["version"]) + 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/v{version}")
+        last = self.latest(spark) or {"version": -1, "batch_id": -1}
+        version = int(last["version"]) + 1
+        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         record = spark.range(1).select(
             F.lit(version).cast("bigint").alias("version"),
-            F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
+            F.lit(max(int(batch_id), int(last["batch_id"]))).cast("bigint").alias("batch_id"),
+            F.lit(folder).alias("folder"),
         )
-        record.write.mode("errorifexists").parquet(f"{self.path}/_commits/commit={version}")
+        record.write.mode("errorifexists").parquet(f"{self.path}/_commits/{folder}")
+        self._written.append(folder)
+        self._drop_superseded(spark)
         return version
+
+    def _drop_superseded(self, spark: SparkSession) -> None:
+        """Delete versions that this object wrote, except the current one and the one before, which may still be read."""
+        while len(self._written) > 2:
+            path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{self._written.pop(0)}")
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -83,8 +83,10 @@ def read_delimited(
     """Read delimited text with a declared schema.
 
     Empty fields are NULL; spaces around values are kept; there is no quoting.
-    A line with the wrong number of fields or a value that does not parse as
-    its declared type makes the read fail.
+    A header that names other columns, a line with the wrong number of fields, or
+    a value that does not parse as its declared type makes the read fail. The
+    first two fail whatever columns are used; a value is parsed only where its
+    column is, so read all columns once (for instance into Parquet) to check them.
     """
     if isinstance(schema, str):
         schema = ddl_schema(schema)
@@ -97,7 +99,8 @@ def read_delimited(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
-        .option("enforceSchema", True)
+        .option("enforceSchema", False)
+        .option("columnPruning", False)
         .csv(path)
     )
 
@@ -110,7 +113,7 @@ def read_name_file(spark: SparkSession, path: str) -> DataFrame:
     is no header: the first line is data. Every line gives one row, which a
     general CSV reader does not promise for empty lines.
     """
-    df = spark.read.text(path).withColumnRenamed("value", "line")
+    df = spark.read.schema("line string").text(path)
     line = F.col("line")
     quoted = line.startswith('"') & line.endswith('"') & (F.length(line) >= 2)
     inner = F.substring(line, F.lit(2), F.length(line) - 2)

@@ -9,7 +9,7 @@ so a stop and restart neither loses nor double-counts rows. Source progress
 lives in the stream's checkpoint folder.
 
 Folding a batch costs a pass over the stored cube, whose size is the number
-of cells, not the number of rows received.
+of cells, not the number of rows received. A batch therefore takes many files.
 """
 
 from __future__ import annotations
@@ -46,12 +46,14 @@ def start_cube_stream(
     table: VersionedTable,
     checkpoint_path: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     until_caught_up: bool = True,
     interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Start the stream that folds Parquet files arriving in ``source_dir`` into ``table``.
 
+    ``source_dir`` is a folder, or a pattern that matches files and folders.
+
     With ``until_caught_up`` it processes what is present and stops
     (``availableNow``); otherwise it runs every ``interval`` until stopped.
     """
@@ -80,7 +82,7 @@ def run_cube_stream(
     table_path: str,
     checkpoint_path: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> VersionedTable:
     """Fold every file present in ``source_dir`` into the cube at ``table_path`` and stop.
 

@@ -76,11 +76,39 @@ def test_incremental_merge_equals_full_cube(spark, sf001, scratch_dir):
     assert same_rows(rows_of(jobs.quantity_cube_report(merged)), rows_of(jobs.quantity_cube_report(full))) == ""
 
 
-def test_versioned_table_ignores_uncommitted_write(spark, scratch_dir):
+def test_versioned_table_survives_failed_writes(spark, scratch_dir):
     table = VersionedTable(f"{scratch_dir}/t")
-    table.commit(spark.range(3))
-    spark.range(10).write.parquet(f"{scratch_dir}/t/v1")  # a write that never committed
+    table.commit(spark.range(3), batch_id=4)
+    # Made up for the test: data that never got its record, and a record that was never finished.
+    spark.range(10).write.parquet(f"{scratch_dir}/t/v1-left-over")
+    os.makedirs(f"{scratch_dir}/t/_commits/v1-left-over/_temporary/0")
     assert table.read(spark).count() == 3
+    assert [table.commit(spark.range(n)) for n in (5, 6, 7)] == [1, 2, 3]
+    assert VersionedTable(table.path).read(spark).count() == 7
+    assert table.latest(spark)["batch_id"] == 4
+    assert len([f for f in os.listdir(table.path) if f.startswith("v")]) == 3  # two versions and the left-over
+
+
+@pytest.mark.parametrize("files", [0, 1, 5])
+def test_stream_reads_file_and_folder(spark, sf001, scratch_dir, files):
+    lo = read_table(spark, sf001, "lineorder")
+    if files:
+        lo.repartition(files).write.parquet(f"{scratch_dir}/lineorder.parquet")
+    got = jobs.lineorder_stream_cube(spark, scratch_dir if files else sf001)
+    dims = list(jobs.STREAM_DIMS)
+    want = cube_report(cube_state(lo.select(*dims, "lo_revenue"), dims, "lo_revenue"), dims, "revenue")
+    assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()]) == ""
+
+
+@pytest.mark.parametrize("lines", ["a|b\n1|x\n2", "a|b\n1|x|y", "b|a\n1|2"])
+def test_delimited_reader_checks_unused_columns(spark, scratch_dir, lines):
+    """Deliberately broken files: a short line, a long line, and swapped headers."""
+    with open(f"{scratch_dir}/t.tbl", "w") as f:
+        f.write(lines + "\n")
+    df = read_delimited(spark, f"{scratch_dir}/t.tbl", "a int, b string")
+    for use in (df.select("a").collect, df.count):
+        with pytest.raises(Exception, match="MALFORMED|CSV header|FAILED_READ"):
+            use()
 
 
 # ---------------------------------------------------------------------------

@@ -47,3 +47,13 @@ def test_matches_reference_sql(spark, data_dir, folder, query, sql, ordered):
     # At sf0.01 the default nation of these two queries has no suppliers.
     if folder == "sf0.01" and query not in (workload_runs.important_stock, workload_runs.potential_part_promotion):
         assert len(actual) > 0
+
+
+@pytest.mark.parametrize("query", ["important_stock", "small_quantity_order_revenue", "discounted_revenue", "potential_part_promotion"])
+def test_rare_results_on_larger_tables(spark, data_dir, query):
+    """These four find something only in larger tables; an empty or null answer would prove nothing."""
+    sql = {c[0].__name__: c[1] for c in CASES}[query]
+    root = f"{data_dir}/sf0.1"
+    actual = [tuple(r) for r in getattr(workload_runs, query)(spark, root).collect()]
+    assert actual and actual[0][0] is not None
+    assert same_rows(actual, duck(root).execute(sql).fetchall()) == ""
