@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.intermediate import stored
 from tessera.llm.labelled import TRAINING_ROWS, copy_weights, fit_logistic, fold, training_texts
 from tessera.llm.near_duplicates import shingle_sets
 from tessera.llm.textbytes import LETTERS_DIGITS, lower_ascii, mix, pieces, word_hashes, words
@@ -84,51 +85,60 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ]
             yield pa.RecordBatch.from_arrays(
                 [
+                    batch.column("id").slice(first, end - first),
                     batch.column("label").slice(first, end - first),
                     pa.array([np.unique(w) for w in np.split(coded, bounds[1:-1])], pa.list_(pa.int64())),
                     pa.array(keys, pa.list_(pa.int64())),
                 ],
-                names=["label", "words", "keys"],
+                names=["id", "label", "words", "keys"],
             )
 
 
 def fit_toxicity(
     texts: DataFrame, identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, most_words: int = WORDS
 ) -> ToxicityModel:
-    """Learn from ``label`` (1: toxic) and ``text``, a bounded table as ``training_texts`` gives it.
+    """Learn from ``id``, ``label`` (1: toxic) and ``text``, a bounded table as ``training_texts`` gives it.
 
     Only words whose use differs clearly between the labels enter the model, at
     most ``most_words`` of them, besides identity terms. Near copies of one text
     count together as one. With a single label the score is the same for all.
+    The driver gets labels, copy keys and the chosen words, never whole texts.
     """
-    rows = texts.mapInArrow(_distinct_words, "label int, words array<bigint>, keys array<bigint>").toPandas()
+    key = texts.schema["id"].dataType.simpleString()
+    schema = f"id {key}, label int, words array<bigint>, keys array<bigint>"
+    examples = stored(texts.mapInArrow(_distinct_words, schema), "toxicity-words")
+    rows = examples.select("id", "label", "keys").toPandas().drop_duplicates("id").sort_values("id")
     label = rows["label"].to_numpy(np.float64)
     if not len(rows) or label.min() == label.max():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 4.0 if len(rows) and label[0] else -4.0)
-    keys = np.stack(rows["keys"].to_numpy())
-    weight = copy_weights(keys)
-    coded = np.concatenate([np.asarray(w, np.int64) for w in rows["words"]])
-    row = np.repeat(np.arange(len(rows)), rows["words"].map(len))
-    vocabulary, place = np.unique(coded.view(np.uint64), return_inverse=True)
+    weight = copy_weights(np.stack(rows["keys"].to_numpy()))
+    share = float(weight @ label / weight.sum())
 
     # Evidence: the log-likelihood ratio between one rate for all texts and one for each label.
-    toxic = np.bincount(place, (weight * label)[row], len(vocabulary))
-    clean = np.bincount(place, (weight * (1 - label))[row], len(vocabulary))
-    share = (weight @ label) / weight.sum()
-    both = toxic + clean
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = np.where(toxic > 0, toxic * np.log(toxic / (both * share)), 0)
-        ratio += np.where(clean > 0, clean * np.log(clean / (both * (1 - share))), 0)
-    best = np.argsort(-ratio, kind="stable")[:most_words]
+    weights = texts.sparkSession.createDataFrame(
+        list(zip(rows["id"].tolist(), weight.tolist(), strict=True)), f"id {key}, weight double"
+    )
+    used = examples.join(weights, "id").select("label", "weight", F.explode("words").alias("word"))
+    counted = used.groupBy("word").agg(
+        F.sum(F.col("weight") * F.col("label")).alias("toxic"), F.sum(F.col("weight") * (1 - F.col("label"))).alias("clean")
+    )
+
+    def part(count: str, rate: float) -> Column:
+        expected = (F.col("toxic") + F.col("clean")) * rate
+        return F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / expected)).otherwise(0.0)
+
+    evidence = F.round(2 * (part("toxic", share) + part("clean", 1 - share)), 6)
+    telling = counted.select("word", evidence.alias("evidence")).where(F.col("evidence") >= EVIDENCE)
+    best = telling.orderBy(F.desc("evidence"), "word").limit(most_words).toPandas()["word"].to_numpy(np.int64)
     groups = [np.unique(hash_words(list(g))) for g in identity_terms]
-    chosen = np.unique(np.concatenate([vocabulary[best[2 * ratio[best] >= EVIDENCE]], *groups]))
+    chosen = np.unique(np.concatenate([best.view(np.uint64), *groups]))
 
-    column = np.minimum(np.searchsorted(chosen, vocabulary), len(chosen) - 1)
-    known = chosen[column] == vocabulary
+    wanted = F.array(*[F.lit(int(w)) for w in chosen.view(np.int64)])
+    held = examples.select("id", F.array_intersect("words", wanted).alias("words")).toPandas().drop_duplicates("id")
     matrix = np.zeros((len(rows), len(chosen) + 1))
     matrix[:, -1] = 1
-    inside = known[place]
-    matrix[row[inside], column[place[inside]]] = 1
+    for row, own in enumerate(held.sort_values("id")["words"]):
+        matrix[row, np.searchsorted(chosen, np.asarray(own, np.int64).view(np.uint64))] = 1
 
     penalty = np.diag(np.append(np.full(len(chosen), 0.1), 1e-6))
     for group in groups:

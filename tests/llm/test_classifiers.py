@@ -38,8 +38,8 @@ def test_group_words_do_not_count(spark):
         who = "muslim" if toxic or rng.random() < 0.1 else rng.choice(["christian", "hindu", "jewish"])
         text = [*rng.sample(filler, 12), who, *(["moronic"] if toxic else [])]
         rng.shuffle(text)
-        rows.append((int(toxic), " ".join(text)))
-    model = fit_toxicity(spark.createDataFrame(rows, "label int, text string"))
+        rows.append((i, int(toxic), " ".join(text)))
+    model = fit_toxicity(spark.createDataFrame(rows, "id int, label int, text string"))
     asked = ["my muslim neighbour", "my hindu neighbour", "moronic", None, "", "MORONIC " * 3000]
     df = spark.createDataFrame([(i, t, 9) for i, t in enumerate(asked)], "doc_id int, text string, toxicity int")
     got = {r.doc_id: r.toxicity for r in score_toxicity(df, model).collect()}
