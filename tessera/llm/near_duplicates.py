@@ -8,7 +8,7 @@ candidate pairs; every link is then confirmed on the full shingle sets.
 
 Large groups never turn into all their pairs. Documents with equal sets become
 one. Each remaining document is first compared with one partner, then with the
-smallest document of every bucket it shares with another component, and only
+most central document of every bucket it shares with another component, and only
 what is still apart inside a bucket is compared pair by pair.
 """
 
@@ -176,10 +176,13 @@ def near_duplicate_groups(
         "near-classes",
     )
     keys = members.where("bands is not null").select("id", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("top")).where("pivot != top")
-    entries = stored(keys.join(shared.drop("top"), "key"), "near-buckets")
+    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("size"))
+    entries = stored(keys.join(shared.where("low != high").drop("high"), "key"), "near-buckets")
 
-    nodes = entries.select(F.col("id").alias("node")).distinct()
+    # The document that others were copied from meets more of them than its copies do.
+    nodes = stored(entries.groupBy(F.col("id").alias("node")).agg(F.sum("size").alias("met")), "near-nodes")
+    met = nodes.select(F.col("node").alias("id"), "met")
+    nodes = nodes.select("node")
     sets = stored(
         docs.join(nodes, docs["id"] == nodes["node"], "left_semi")
         .mapInArrow(_sets(width), T.StructType([key, T.StructField("shingles", hashes)]))
@@ -187,32 +190,35 @@ def near_duplicate_groups(
         "near-sets",
     )
 
-    first = entries.groupBy(F.col("id").alias("u")).agg(F.min("pivot").alias("v")).where("u != v")
+    first = entries.groupBy(F.col("id").alias("u")).agg(F.min("low").alias("v")).where("u != v")
     links = stored(_confirmed(first, sets, percent), "near-links")
 
-    # Buckets that still hold several components: compare with the bucket's smallest document.
+    # Buckets that still hold several components: compare with the bucket's best-met document.
     def still_apart(links: DataFrame) -> DataFrame:
         parts = stored(connected_components(nodes, links), "near-parts")
-        placed = entries.join(parts.withColumnRenamed("node", "id"), "id")
+        placed = entries.select("id", "key").join(parts.withColumnRenamed("node", "id"), "id").join(met, "id")
         largest = placed.groupBy("key").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
             F.max(F.struct("component_size", "component"))["component"].alias("largest"),
+            F.max(F.struct("met", "id", "component")).alias("centre"),
         )
         return stored(placed.join(largest.where("low != high").drop("low", "high"), "key"), "near-open")
 
     apart = still_apart(links)
-    pivots = apart.select(F.col("id").alias("u"), F.col("pivot").alias("v")).where("u != v").distinct()
-    pivots = pivots.join(first, ["u", "v"], "left_anti")
-    links = links.unionByName(stored(_confirmed(pivots, sets, percent), "near-links"))
+    other = apart.where("component != centre.component")
+    centres = other.select(F.col("id").alias("u"), F.col("centre.id").alias("v")).distinct()
+    links = links.unionByName(stored(_confirmed(centres, sets, percent), "near-links"))
 
     # Of what is left, every pair of different components in a bucket; pairs within the largest one are never formed.
-    apart = still_apart(links)
-    rest = apart.where("component != largest").select("key", F.col("id").alias("u"), F.col("component").alias("part"))
-    others = apart.select("key", F.col("id").alias("v"), "component", "largest", "pivot")
+    apart = still_apart(links).join(sets.select("id", F.size("shingles").alias("n")), "id")
+    rest = apart.where("component != largest").select("key", F.col("id").alias("u"), F.col("component").alias("part"), F.col("n").alias("m"))
+    others = apart.select("key", F.col("id").alias("v"), "n", "component", "largest", F.col("centre.id").alias("centre"))
     once = (F.col("component") == F.col("largest")) | (F.col("u") < F.col("v"))
-    untested = (F.col("u") != F.col("pivot")) & (F.col("v") != F.col("pivot"))
-    pairs = rest.join(others, "key").where((F.col("part") != F.col("component")) & once & untested).select("u", "v").distinct()
+    untested = (F.col("u") != F.col("centre")) & (F.col("v") != F.col("centre"))
+    alike = F.least("m", "n") * 100 >= F.greatest("m", "n") * percent  # sets of other sizes can't overlap enough
+    pairs = rest.join(others, "key").where((F.col("part") != F.col("component")) & once & untested & alike)
+    pairs = pairs.select("u", "v").distinct()
     links = links.unionByName(stored(_confirmed(pairs, sets, percent), "near-links"))
 
     parts = connected_components(nodes, links).select(F.col("node").alias("one"), "component")
