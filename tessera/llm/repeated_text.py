@@ -180,7 +180,7 @@ def remove_repeated_text(
     edge = windows.join(twice, "window").select("id", "first", (F.col("first") + 1).alias("last"))
     reach = F.struct("first", (F.col("last") + (min_bytes - 1)).alias("last"))
     spans = stored(
-        whole.unionByName(shared).unionByName(edge).groupBy("id").agg(F.array_distinct(F.collect_list(reach)).alias("spans")),
+        whole.unionByName(shared).unionByName(edge).groupBy("id").agg(F.collect_list(reach).alias("spans")),
         "repeat-spans",
     )
     span = T.StructType(long("first", "last"))
