@@ -78,8 +78,8 @@ def mix_sources(
     column named ``mix`` is replaced.
     """
     sized = documents.withColumn("mix", word_count(F.col(text_column)))
-    totals = source_targets(sized.select(F.col(source_column).alias("source"), F.col("mix").alias("size")), weights, total_share, most_copies)
-    totals = totals.select(F.col("source").alias("_source"), F.col("source_size").alias("_size"), F.col("target").alias("_target"))
+    sizes = sized.select(F.col(source_column).alias("source"), F.col("mix").alias("size"))
+    totals = source_targets(sizes, weights, total_share, most_copies).toDF("_source", "_size", "_target")
     rate = F.when(F.col("_size") > 0, F.col("_target") / F.col("_size")).otherwise(F.lit(1.0))
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 11) / F.lit(float(1 << 53))
     copies = F.floor(rate) + (drawn < rate - F.floor(rate)).cast("long")
