@@ -8,8 +8,9 @@ candidate pairs; every link is then confirmed on the full shingle sets.
 
 Large groups never turn into all their pairs. Documents with equal sets become
 one. Each remaining document is first compared with one partner, then with the
-most central document of every bucket it shares with another component, and only
-what is still apart inside a bucket is compared pair by pair.
+most central document of every bucket it shares with another component. Of what
+is still apart, only documents that differ from the centre in the same rare
+shingles are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -139,6 +140,61 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "u").join(right, "v").where(enough).select("u", "v")
 
 
+def _pairs_around_centres(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``u, v`` of different components that may be linked although ``u`` isn't linked to their bucket's centre.
+
+    Seen from the centre ``c``, a document lacks some shingles and adds others.
+    With ``load`` = 100 * lacking + percent * added, two documents are linked
+    exactly if they have at least (load of both - (100 - percent) * size of c) /
+    (100 + percent) of these differences in common, and ``u`` has a load above
+    (100 - percent) * size of c. So each needs a certain number of common
+    differences, and one of them is among its rarest. Only those are joined.
+    """
+    own = ["centre", "id"]
+    around = apart.select(
+        F.col("centre.id").alias("centre"), "id", "component", (F.col("component") != F.col("centre.component")).alias("outside")
+    ).where("id != centre")
+    middle = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("c"))
+    lacking, added = F.array_except("c", "shingles"), F.array_except("shingles", "c")
+    differing = stored(
+        around.distinct()
+        .join(middle, "centre")
+        .join(sets, "id")
+        .select(
+            *own,
+            "component",
+            "outside",
+            (F.size("c").cast("long") * (100 - percent)).alias("free"),
+            (F.size(lacking).cast("long") * 100 + F.size(added).cast("long") * percent).alias("load"),
+            F.concat(lacking, added).alias("differences"),
+        ),
+        "near-differences",
+    )
+    single = differing.select(*own, "outside", F.explode("differences").alias("shingle"))
+    known = single.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("n"), F.max("outside").alias("met"))
+    common = single.join(known.where("n > 1 and met"), ["centre", "shingle"]).groupBy(*own)
+    rarest = common.agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+
+    least = F.floor((F.col("load") - F.when(F.col("outside"), F.col("free")).otherwise(0)) / (100 + percent)) + 1
+    spare = (F.size("common") - least + 1).cast("int")
+    tried = stored(
+        differing.drop("differences")
+        .join(rarest, own)
+        .where(spare > 0)
+        .withColumn("most", F.size("common").cast("long"))
+        .withColumn("shingle", F.explode(F.slice("common", F.lit(1), spare)["shingle"]))
+        .drop("common"),
+        "near-rarest",
+    )
+    u, v = tried.where("outside").alias("u"), tried.alias("v")
+    once = ~F.col("v.outside") | (F.col("u.id") < F.col("v.id"))
+    needed = F.col("u.load") + F.col("v.load") - F.col("u.free")
+    enough = F.least("u.most", "v.most") * (100 + percent) >= needed
+    same = (F.col("u.centre") == F.col("v.centre")) & (F.col("u.shingle") == F.col("v.shingle"))
+    joined = u.join(v, same & (F.col("u.component") != F.col("v.component")) & once & enough)
+    return joined.select(F.col("u.id").alias("u"), F.col("v.id").alias("v")).distinct()
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     width: int = 5,
@@ -197,28 +253,19 @@ def near_duplicate_groups(
     def still_apart(links: DataFrame) -> DataFrame:
         parts = stored(connected_components(nodes, links), "near-parts")
         placed = entries.select("id", "key").join(parts.withColumnRenamed("node", "id"), "id").join(met, "id")
-        largest = placed.groupBy("key").agg(
+        buckets = placed.groupBy("key").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.max(F.struct("component_size", "component"))["component"].alias("largest"),
             F.max(F.struct("met", "id", "component")).alias("centre"),
         )
-        return stored(placed.join(largest.where("low != high").drop("low", "high"), "key"), "near-open")
+        return stored(placed.join(buckets.where("low != high").drop("low", "high"), "key"), "near-open")
 
     apart = still_apart(links)
     other = apart.where("component != centre.component")
     centres = other.select(F.col("id").alias("u"), F.col("centre.id").alias("v")).distinct()
     links = links.unionByName(stored(_confirmed(centres, sets, percent), "near-links"))
 
-    # Of what is left, every pair of different components in a bucket; pairs within the largest one are never formed.
-    apart = still_apart(links).join(sets.select("id", F.size("shingles").alias("n")), "id")
-    rest = apart.where("component != largest").select("key", F.col("id").alias("u"), F.col("component").alias("part"), F.col("n").alias("m"))
-    others = apart.select("key", F.col("id").alias("v"), "n", "component", "largest", F.col("centre.id").alias("centre"))
-    once = (F.col("component") == F.col("largest")) | (F.col("u") < F.col("v"))
-    untested = (F.col("u") != F.col("centre")) & (F.col("v") != F.col("centre"))
-    alike = F.least("m", "n") * 100 >= F.greatest("m", "n") * percent  # sets of other sizes can't overlap enough
-    pairs = rest.join(others, "key").where((F.col("part") != F.col("component")) & once & untested & alike)
-    pairs = pairs.select("u", "v").distinct()
+    pairs = _pairs_around_centres(still_apart(links), sets, percent)
     links = links.unionByName(stored(_confirmed(pairs, sets, percent), "near-links"))
 
     parts = connected_components(nodes, links).select(F.col("node").alias("one"), "component")
