@@ -26,7 +26,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.exprs import revenue
@@ -653,3 +653,111 @@ EXTRA_QUERIES = {
     14: promotion_effect,
     15: top_supplier,
 }
+
+
+# ---------------------------------------------------------------------------
+# Q2, Q4, Q16, Q21, Q22
+
+
+def minimum_cost_supplier(t: Tables, size: int = 15, metal: str = "BRASS", region: str = "ALTAVERA") -> DataFrame:
+    """Suppliers of a region that offer a part at the region's lowest cost, ties kept; the first 100 by balance."""
+    parts = t["part"].where((F.col("p_size") == size) & F.col("p_type").endswith(metal)).select("p_partkey", "p_mfgr")
+    chosen = _fixed(t["region"].where(F.col("r_name") == region))
+    nations = t["nation"].join(chosen, F.col("n_regionkey") == F.col("r_regionkey")).select("n_nationkey", "n_name")
+    suppliers = t["supplier"].join(_fixed(nations), F.col("s_nationkey") == F.col("n_nationkey"))
+    offers = (
+        t["partsupp"]
+        .select("ps_partkey", "ps_suppkey", "ps_supplycost")
+        .join(parts, F.col("ps_partkey") == F.col("p_partkey"))
+        .join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
+    )
+    lowest = F.min("ps_supplycost").over(Window.partitionBy("p_partkey"))
+    return (
+        offers.withColumn("lowest", lowest)
+        .where(F.col("ps_supplycost") == F.col("lowest"))
+        .orderBy(F.desc("s_acctbal"), "n_name", "s_name", "p_partkey", "s_suppkey")
+        .limit(100)
+        .select(
+            _dbl(F.col("s_acctbal")).alias("s_acctbal"), "s_name", "n_name", "p_partkey", "p_mfgr", "s_address", "s_phone", "s_comment"
+        )
+    )
+
+
+def order_priority_check(t: Tables, date: str | dt.date = "1993-07-01") -> DataFrame:
+    """Orders of one quarter with a line received after its commit date, per priority."""
+    start = dt.date.fromisoformat(str(date))
+    placed = (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(add_months(start, 3)))
+    late = t["lineitem"].where(F.col("l_commitdate") < F.col("l_receiptdate")).select("l_orderkey")
+    return (
+        t["orders"]
+        .where(placed)
+        .join(late, F.col("o_orderkey") == F.col("l_orderkey"), "left_semi")
+        .groupBy("o_orderpriority")
+        .agg(F.count(F.lit(1)).alias("order_count"))
+        .orderBy("o_orderpriority")
+    )
+
+
+def parts_supplier_relationship(
+    t: Tables,
+    brand: str = "Brand#45",
+    type_prefix: str = "MEDIUM POLISHED",
+    sizes: tuple[int, ...] = (49, 14, 23, 45, 19, 3, 36, 9),
+) -> DataFrame:
+    """Suppliers without complaints per brand, type and size, leaving out one brand and one type."""
+    wanted = (F.col("p_brand") != brand) & ~F.col("p_type").startswith(type_prefix) & F.col("p_size").isin(list(sizes))
+    parts = t["part"].where(wanted).select("p_partkey", "p_brand", "p_type", "p_size")
+    complaints = t["supplier"].where(F.col("s_comment").like("%Customer%Complaints%")).select("s_suppkey")
+    return (
+        t["partsupp"]
+        .select("ps_partkey", "ps_suppkey")
+        .join(parts, F.col("ps_partkey") == F.col("p_partkey"))
+        .join(complaints, F.col("ps_suppkey") == F.col("s_suppkey"), "left_anti")
+        .groupBy("p_brand", "p_type", "p_size")
+        .agg(F.count_distinct("ps_suppkey").alias("supplier_cnt"))
+        .orderBy(F.desc("supplier_cnt"), "p_brand", "p_type", "p_size")
+    )
+
+
+def waiting_suppliers(t: Tables, nation: str = "FENWARD") -> DataFrame:
+    """Suppliers of a nation that most often were the only late one in an order with several suppliers.
+
+    One aggregation per order finds its only late supplier, so order lines are read once.
+    """
+    late = F.when(F.col("l_receiptdate") > F.col("l_commitdate"), F.col("l_suppkey"))
+    blamed = (
+        t["lineitem"]
+        .groupBy("l_orderkey")
+        .agg(
+            (F.min("l_suppkey") != F.max("l_suppkey")).alias("several"),
+            F.min(late).alias("late_suppkey"),
+            F.max(late).alias("last_late"),
+            F.count(late).alias("late_lines"),
+        )
+        .where(F.col("several") & (F.col("late_suppkey") == F.col("last_late")))
+    )
+    chosen = _fixed(t["nation"].where(F.col("n_name") == nation).select("n_nationkey"))
+    suppliers = t["supplier"].join(chosen, F.col("s_nationkey") == F.col("n_nationkey")).select("s_suppkey", "s_name")
+    finished = t["orders"].where(F.col("o_orderstatus") == "F").select("o_orderkey")
+    return (
+        blamed.join(suppliers, F.col("late_suppkey") == F.col("s_suppkey"))
+        .join(finished, F.col("l_orderkey") == F.col("o_orderkey"))
+        .groupBy("s_name")
+        .agg(F.sum("late_lines").alias("numwait"))
+        .orderBy(F.desc("numwait"), "s_name")
+        .limit(100)
+    )
+
+
+def global_sales_opportunity(t: Tables, codes: tuple[str, ...] = ("13", "31", "23", "29", "30", "18", "17")) -> DataFrame:
+    """Customers with an above-average balance who never ordered, per country code of their phone."""
+    customers = t["customer"].select("c_custkey", "c_acctbal", F.substring("c_phone", 1, 2).alias("cntrycode"))
+    customers = customers.where(F.col("cntrycode").isin(list(codes)))
+    average = customers.where(F.col("c_acctbal") > 0).agg(F.avg("c_acctbal").alias("average"))
+    return (
+        customers.join(F.broadcast(average), F.col("c_acctbal") > F.col("average"))
+        .join(t["orders"].select("o_custkey"), F.col("c_custkey") == F.col("o_custkey"), "left_anti")
+        .groupBy("cntrycode")
+        .agg(F.count(F.lit(1)).alias("numcust"), _dbl(F.sum("c_acctbal")).alias("totacctbal"))
+        .orderBy("cntrycode")
+    )

@@ -85,3 +85,23 @@ def discounted_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def potential_part_promotion(spark: SparkSession, root: str) -> DataFrame:
     return w.potential_part_promotion(_t(spark, root))
+
+
+def minimum_cost_supplier(spark: SparkSession, root: str) -> DataFrame:
+    return w.minimum_cost_supplier(_t(spark, root))
+
+
+def order_priority_check(spark: SparkSession, root: str) -> DataFrame:
+    return w.order_priority_check(_t(spark, root))
+
+
+def parts_supplier_relationship(spark: SparkSession, root: str) -> DataFrame:
+    return w.parts_supplier_relationship(_t(spark, root))
+
+
+def waiting_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return w.waiting_suppliers(_t(spark, root))
+
+
+def global_sales_opportunity(spark: SparkSession, root: str) -> DataFrame:
+    return w.global_sales_opportunity(_t(spark, root))

@@ -227,3 +227,53 @@ WHERE s_suppkey IN (
   AND s_nationkey = n_nationkey AND n_name = 'JORVATH'
 ORDER BY s_name
 """
+
+MINIMUM_COST_SUPPLIER_SQL = """
+WITH offers AS (
+    SELECT * FROM tpch_part, tpch_partsupp, tpch_supplier, tpch_nation, tpch_region
+    WHERE p_partkey = ps_partkey AND s_suppkey = ps_suppkey AND s_nationkey = n_nationkey
+      AND n_regionkey = r_regionkey AND r_name = 'ALTAVERA' AND p_size = 15 AND p_type LIKE '%BRASS')
+SELECT CAST(s_acctbal AS DOUBLE), s_name, n_name, p_partkey, p_mfgr, s_address, s_phone, s_comment
+FROM offers o
+WHERE ps_supplycost = (SELECT min(ps_supplycost) FROM offers i WHERE i.p_partkey = o.p_partkey)
+ORDER BY s_acctbal DESC, n_name, s_name, p_partkey, s_suppkey LIMIT 100
+"""
+
+ORDER_PRIORITY_CHECK_SQL = """
+SELECT o_orderpriority, count(*) AS order_count
+FROM tpch_orders
+WHERE o_orderdate >= DATE '1993-07-01' AND o_orderdate < DATE '1993-10-01'
+  AND EXISTS (SELECT 1 FROM tpch_lineitem WHERE l_orderkey = o_orderkey AND l_commitdate < l_receiptdate)
+GROUP BY o_orderpriority ORDER BY o_orderpriority NULLS FIRST
+"""
+
+PARTS_SUPPLIER_RELATIONSHIP_SQL = """
+SELECT p_brand, p_type, p_size, count(DISTINCT ps_suppkey) AS supplier_cnt
+FROM tpch_partsupp, tpch_part
+WHERE p_partkey = ps_partkey AND p_brand <> 'Brand#45' AND p_type NOT LIKE 'MEDIUM POLISHED%'
+  AND p_size IN (49, 14, 23, 45, 19, 3, 36, 9)
+  AND ps_suppkey NOT IN (SELECT s_suppkey FROM tpch_supplier WHERE s_comment LIKE '%Customer%Complaints%')
+GROUP BY p_brand, p_type, p_size ORDER BY supplier_cnt DESC, p_brand, p_type, p_size
+"""
+
+WAITING_SUPPLIERS_SQL = """
+SELECT s_name, count(*) AS numwait
+FROM tpch_supplier, tpch_lineitem l, tpch_orders, tpch_nation
+WHERE s_suppkey = l.l_suppkey AND o_orderkey = l.l_orderkey AND o_orderstatus = 'F'
+  AND l.l_receiptdate > l.l_commitdate AND s_nationkey = n_nationkey AND n_name = 'FENWARD'
+  AND EXISTS (SELECT 1 FROM tpch_lineitem x WHERE x.l_orderkey = l.l_orderkey AND x.l_suppkey <> l.l_suppkey)
+  AND NOT EXISTS (SELECT 1 FROM tpch_lineitem y WHERE y.l_orderkey = l.l_orderkey
+                  AND y.l_suppkey <> l.l_suppkey AND y.l_receiptdate > y.l_commitdate)
+GROUP BY s_name ORDER BY numwait DESC, s_name LIMIT 100
+"""
+
+GLOBAL_SALES_OPPORTUNITY_SQL = """
+WITH chosen AS (
+    SELECT *, substr(c_phone, 1, 2) AS cntrycode FROM tpch_customer
+    WHERE substr(c_phone, 1, 2) IN ('13', '31', '23', '29', '30', '18', '17'))
+SELECT cntrycode, count(*) AS numcust, CAST(sum(c_acctbal) AS DOUBLE) AS totacctbal
+FROM chosen
+WHERE c_acctbal > (SELECT avg(c_acctbal) FROM chosen WHERE c_acctbal > 0)
+  AND NOT EXISTS (SELECT 1 FROM tpch_orders WHERE o_custkey = c_custkey)
+GROUP BY cntrycode ORDER BY cntrycode
+"""

@@ -26,6 +26,11 @@ CASES = [
     (workload_runs.large_volume_customer, workload_sql.LARGE_VOLUME_CUSTOMER_SQL, True),
     (workload_runs.discounted_revenue, workload_sql.DISCOUNTED_REVENUE_SQL, True),
     (workload_runs.potential_part_promotion, workload_sql.POTENTIAL_PART_PROMOTION_SQL, True),
+    (workload_runs.minimum_cost_supplier, workload_sql.MINIMUM_COST_SUPPLIER_SQL, True),
+    (workload_runs.order_priority_check, workload_sql.ORDER_PRIORITY_CHECK_SQL, True),
+    (workload_runs.parts_supplier_relationship, workload_sql.PARTS_SUPPLIER_RELATIONSHIP_SQL, True),
+    (workload_runs.waiting_suppliers, workload_sql.WAITING_SUPPLIERS_SQL, True),
+    (workload_runs.global_sales_opportunity, workload_sql.GLOBAL_SALES_OPPORTUNITY_SQL, True),
     (cubes.supplier_quantity_cube, cubes.SUPPLIER_QUANTITY_CUBE_SQL, False),
     (cubes.priority_mode_tax_revenue_cube, cubes.PRIORITY_MODE_TAX_REVENUE_CUBE_SQL, False),
     (cubes.order_status_count_cube, cubes.ORDER_STATUS_COUNT_CUBE_SQL, False),
