@@ -526,18 +526,14 @@ def large_volume_customer(t: Tables, quantity: int = 300) -> DataFrame:
         .groupBy("l_orderkey")
         .agg(F.sum("l_quantity").alias("_q"))
         .where(F.col("_q") > F.lit(int(quantity)))
-        .select(F.col("l_orderkey").alias("big_key"))
     )
-    orders = t["orders"].select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice").join(
-        big, F.col("o_orderkey") == F.col("big_key"), "left_semi"
-    )
-    li = t["lineitem"].select("l_orderkey", "l_quantity").join(big, F.col("l_orderkey") == F.col("big_key"), "left_semi")
-    joined = orders.join(t["customer"].select("c_custkey", "c_name"), F.col("o_custkey") == F.col("c_custkey")).join(
-        li, F.col("o_orderkey") == F.col("l_orderkey")
+    orders = t["orders"].select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
+    joined = orders.join(big, F.col("o_orderkey") == F.col("l_orderkey")).join(
+        t["customer"].select("c_custkey", "c_name"), F.col("o_custkey") == F.col("c_custkey")
     )
     return (
         joined.groupBy("c_name", "c_custkey", "o_orderkey", "o_orderdate", "o_totalprice")
-        .agg(F.sum("l_quantity").alias("_q"))
+        .agg(F.sum("_q").alias("_q"))
         .orderBy(F.col("o_totalprice").desc(), "o_orderdate", "o_orderkey")
         .limit(100)
         .select(
