@@ -123,3 +123,21 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One 64-bit hash per word."""
     return mix(PrefixHash(data).raw(starts, ends) + (ends - starts).astype(np.uint64))
+
+
+def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``data[start:end]`` of every pair as binary values; the pairs are in order and don't overlap."""
+    if len(starts) == 0:
+        return pa.array([], pa.binary())
+    borders = np.column_stack([starts, ends]).ravel()
+    kind, width = (pa.binary(), np.int32) if len(data) < 1 << 31 else (pa.large_binary(), np.int64)
+    buffers = [None, pa.py_buffer(borders.astype(width)), pa.py_buffer(np.ascontiguousarray(data))]
+    between = pa.Array.from_buffers(kind, len(borders) - 1, buffers)
+    return between.take(pa.array(np.arange(0, len(borders) - 1, 2)))
+
+
+def ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``values[start:start + length]`` of every pair, one after another."""
+    ends = np.cumsum(lengths)
+    shift = np.repeat(starts - ends + lengths, lengths)
+    return values[shift + np.arange(len(shift))]
