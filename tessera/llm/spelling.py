@@ -60,7 +60,7 @@ def count_words(documents: DataFrame, text_column: str = "text", least_letters:
 def _codes(some: list[str]) -> np.ndarray:
     """Code points of words of one length, one row each, in the smallest type that holds them."""
     codes = np.array(some, dtype=f"U{len(some[0])}").view(np.uint32).reshape(len(some), -1)
-    return codes.astype(np.min_scalar_type(codes.max()))
+    return codes.astype(np.uint8) if codes.max() < 256 else codes
 
 
 def letter_counts(codes: np.ndarray) -> np.ndarray:
@@ -127,8 +127,24 @@ class LetterTree:
             open_.append((below, rows[down], gained[down], lost_down[down]))
 
 
-def _one_replaced(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(a != b, axis=1) == 1
+def _packed(codes: np.ndarray) -> list[np.ndarray]:
+    """The characters of each row, eight bytes to a number, as one array per column."""
+    filled = np.pad(codes, ((0, 0), (0, -codes.shape[1] % (8 // codes.itemsize))))
+    return list(np.ascontiguousarray(np.ascontiguousarray(filled).view(np.uint64).T))
+
+
+def _one_replaced(a: list[np.ndarray], b: list[np.ndarray], i: np.ndarray, j: np.ndarray, char_bits: int) -> np.ndarray:
+    """Whether rows ``i`` of ``a`` and ``j`` of ``b``, both packed, differ in one character."""
+    lowest = np.uint64(sum(1 << k for k in range(0, 64, char_bits)))
+    differing = np.zeros(len(i), np.uint64)
+    for left, right in zip(a, b, strict=True):
+        bits = left[i] ^ right[j]
+        shift = char_bits // 2
+        while shift:
+            bits |= bits >> np.uint64(shift)
+            shift //= 2
+        differing += np.bitwise_count(bits & lowest)
+    return differing == 1
 
 
 def _one_inserted(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -144,6 +160,9 @@ def near_in_box(asking: list[str], held: list[str]) -> tuple[np.ndarray, np.ndar
     """Places of near words in two lists, each of one length; those held are as long or one letter longer."""
     a, b = _codes(asking), _codes(held)
     same = a.shape[1] == b.shape[1]
+    if a.itemsize != b.itemsize:
+        a, b = a.astype(np.uint32), b.astype(np.uint32)
+    packed = (_packed(a), _packed(b)) if same else None
     tree = LetterTree(letter_counts(b), _LEAF_WORDS)
     left, right, size = [], [], 0
     found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -153,7 +172,7 @@ def near_in_box(asking: list[str], held: list[str]) -> tuple[np.ndarray, np.ndar
         step = max(1, _COMPARED_LETTERS // b.shape[1])
         for k in range(0, len(x), step):
             i, j = x[k : k + step], y[k : k + step]
-            near = _one_replaced(a[i], b[j]) if same else _one_inserted(a[i], b[j])
+            near = _one_replaced(*packed, i, j, 8 * a.itemsize) if packed else _one_inserted(a[i], b[j])
             found.append((i[near], j[near]))
 
     for leaf, rows in tree.reach(letter_counts(a), True, same):

@@ -67,6 +67,7 @@ def test_groups_equal_brute_force(spark, monkeypatch):
 
 def test_words_with_equal_letters_are_told_apart():
     words = ["abcabc", "abcacb", "abcbca", "bbcabc", "abéabc", "abèabc"]
-    i, j = near_in_box(words, words)
-    got = {(words[a], words[b]) for a, b in zip(i.tolist(), j.tolist(), strict=True)}
-    assert got == {(a, b) for a in words for b in words if is_near(a, b)}
+    for some in (words, [*words, "abŁabc", "łbcabc"]):
+        i, j = near_in_box(words, some)
+        got = {(words[a], some[b]) for a, b in zip(i.tolist(), j.tolist(), strict=True)}
+        assert got == {(a, b) for a in words for b in some if is_near(a, b)}
