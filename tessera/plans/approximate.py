@@ -36,6 +36,7 @@ from tessera.operators.sampling import (
     strata_stats,
     stratified_sample,
     uniform_sample,
+    z_value,
 )
 from tessera.plans import workload as w
 from tessera.sources.storage import new_work_dir
@@ -95,8 +96,9 @@ def build_samples(
 ) -> DataFrame:
     """Write each usable sample to ``<out_dir>/sample_q<query>`` and the catalog to ``<out_dir>/catalog``.
 
-    ``queries`` limits which usable samples are written (all by default); the
-    catalog always lists every column set. Returns the stored catalog.
+    ``queries`` limits which usable samples are written (all by default), and the
+    catalog then ends with the last of them. A fingerprint of the order lines goes
+    with it. Returns the stored catalog.
     """
     spark = lineitem.sparkSession
     if catalog is None:
@@ -113,16 +115,47 @@ def build_samples(
         )
     written = [(e["query"], f"{out_dir}/sample_q{e['query']}") for e in entries]
     paths = spark.createDataFrame(written, "query int, path string")
+    fingerprints(lineitem).write.mode("errorifexists").parquet(f"{out_dir}/fingerprint")
     catalog.join(paths, "query").write.mode("errorifexists").parquet(f"{out_dir}/catalog")
     return spark.read.parquet(f"{out_dir}/catalog")
 
 
+def file_fingerprint(table: DataFrame) -> DataFrame:
+    """One row ``files`` that changes whenever a file of the table is replaced, from file names, sizes and times alone."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).alias("files"))
+
+
+def content_fingerprint(table: DataFrame) -> DataFrame:
+    """One row ``content`` that depends on the rows and their number, not on their order or files."""
+    row = F.xxhash64(*[F.col(c) for c in sorted(table.columns)])
+    total = F.sum(row.cast("decimal(20,0)"))
+    return table.agg(F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(row), total).alias("content"))
+
+
+def fingerprints(table: DataFrame) -> DataFrame:
+    return file_fingerprint(table).join(content_fingerprint(table))
+
+
+class StaleSamplesError(RuntimeError):
+    """The order lines are not those that the stored samples were drawn from."""
+
+
 class SampleStore:
-    """Samples written by :func:`build_samples`, looked up by query number."""
+    """Samples written by :func:`build_samples`, looked up by query number.
+
+    With ``lineitem``, a store whose order lines have changed is refused. Its rows
+    are read only if its files are not those seen before.
+    """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, lineitem: DataFrame | None = None):
         self.spark = spark
         self.out_dir = out_dir
+        if lineitem is not None:
+            known = spark.read.parquet(f"{out_dir}/fingerprint").first()
+            if file_fingerprint(lineitem).first()["files"] != known["files"]:
+                if content_fingerprint(lineitem).first()["content"] != known["content"]:
+                    raise StaleSamplesError(f"the order lines have changed since the samples in {out_dir} were drawn")
         self.entries = {r["query"]: r.asDict() for r in spark.read.parquet(f"{out_dir}/catalog").collect()}
 
     def sample_for(self, query: int) -> tuple[DataFrame | None, str | None]:
@@ -130,12 +163,7 @@ class SampleStore:
         e = self.entries.get(query)
         if query not in SAMPLED_QUERIES or e is None or not e["usable"]:
             return None, None
-        try:
-            return self.spark.read.parquet(e["path"]), e["qcs"]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return None, None
-            raise
+        return self.spark.read.parquet(e["path"]), e["qcs"]
 
     def source_table(self) -> DataFrame:
         """For each workload query, whether it reads its sample or the full tables, and which column set."""
@@ -202,10 +230,10 @@ def approx_pricing_summary(t: Mapping[str, DataFrame], sample: DataFrame | None,
     ).orderBy("l_returnflag", "l_linestatus")
 
 
-def approx_shipping_priority(t: Mapping[str, DataFrame], sample: DataFrame | None) -> DataFrame:
+def approx_shipping_priority(t: Mapping[str, DataFrame], sample: DataFrame | None, **parameters) -> DataFrame:
     """Ten orders with the highest estimated revenue, with standard errors."""
     tables, source, totals, keep = _fact(t, sample)
-    rows = w.shipping_priority_lines(tables, keep=keep)
+    rows = w.shipping_priority_lines(tables, keep=keep, **parameters)
     est = totals(rows, w.SHIPPING_PRIORITY_GROUP, {"revenue": revenue()})
     return (
         est.orderBy(F.col("revenue").desc_nulls_last(), "o_orderdate", "l_orderkey")
@@ -214,25 +242,25 @@ def approx_shipping_priority(t: Mapping[str, DataFrame], sample: DataFrame | Non
     )
 
 
-def approx_local_supplier_volume(t: Mapping[str, DataFrame]) -> DataFrame:
+def approx_local_supplier_volume(t: Mapping[str, DataFrame], **parameters) -> DataFrame:
     """Local-supplier revenue per nation; always from the full tables, so exact."""
-    return w.local_supplier_volume(t).withColumn("source", F.lit("full"))
+    return w.local_supplier_volume(t, **parameters).withColumn("source", F.lit("full"))
 
 
-def approx_volume_shipping(t: Mapping[str, DataFrame], sample: DataFrame | None) -> DataFrame:
+def approx_volume_shipping(t: Mapping[str, DataFrame], sample: DataFrame | None, **parameters) -> DataFrame:
     """Shipping volume between two nations per direction and year, with standard errors."""
     tables, source, totals, keep = _fact(t, sample)
-    rows = w.volume_shipping_lines(tables, keep=keep)
+    rows = w.volume_shipping_lines(tables, keep=keep, **parameters)
     est = totals(rows, w.VOLUME_SHIPPING_GROUP, {"revenue": revenue()})
     return est.select(*w.VOLUME_SHIPPING_GROUP, "revenue", "revenue_se", F.lit(source).alias("source")).orderBy(
         *w.VOLUME_SHIPPING_GROUP
     )
 
 
-def approx_returned_item_reporting(t: Mapping[str, DataFrame], sample: DataFrame | None) -> DataFrame:
+def approx_returned_item_reporting(t: Mapping[str, DataFrame], sample: DataFrame | None, **parameters) -> DataFrame:
     """Twenty customers with the highest estimated returned revenue, with standard errors."""
     tables, source, totals, keep = _fact(t, sample)
-    rows = w.returned_item_lines(tables, keep=keep)
+    rows = w.returned_item_lines(tables, keep=keep, **parameters)
     est = totals(rows, w.RETURNED_ITEM_GROUP, {"revenue": revenue()})
     return (
         est.orderBy(F.col("revenue").desc_nulls_last(), "c_custkey")
@@ -260,14 +288,22 @@ APPROX_QUERIES = {
 }
 
 
-def answer(store: SampleStore, t: Mapping[str, DataFrame], query: int) -> DataFrame:
-    """Answer one workload query from its sample when usable, else from the full tables."""
-    if query == 5:
-        return approx_local_supplier_volume(t)
+def answer(store: SampleStore, t: Mapping[str, DataFrame], query: int, **parameters) -> DataFrame:
+    """Answer one workload query from its sample when usable, else from the full tables.
+
+    ``parameters`` are those of the query in :mod:`tessera.plans.workload`.
+    Shipping volumes rest on few sampled lines per group, whose standard errors
+    can't be trusted; if one group's error exceeds the target, the full tables answer.
+    """
     if query in APPROX_QUERIES:
         sample, _ = store.sample_for(query)
-        return APPROX_QUERIES[query](t, sample)
-    return w.WORKLOAD[query](t).withColumn("source", F.lit("full"))
+        found = APPROX_QUERIES[query](t, sample, **parameters)
+        if query == 7 and sample is not None:
+            wide = z_value(CONFIDENCE) * F.col("revenue_se") > ERROR_TARGET * F.abs("revenue")
+            if not found.where(wide).isEmpty():
+                return APPROX_QUERIES[query](t, None, **parameters)
+        return found
+    return w.WORKLOAD[query](t, **parameters).withColumn("source", F.lit("full"))
 
 
 # ---------------------------------------------------------------------------
@@ -325,8 +361,8 @@ def line_budget_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workload_sample_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The sample plan of the workload: size, predicted error and usability per column set."""
-    return sample_catalog(_lines(spark, root)).select(
+    """Store the workload's samples and return their catalog: size, predicted error and usability per column set."""
+    return build_samples(_lines(spark, root), new_work_dir(spark, "samples")).select(
         "query", "qcs", "strata", "sample_rows", "predicted_error", "usable"
     )
 

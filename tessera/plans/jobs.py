@@ -30,6 +30,7 @@ from tessera.sources.tables import (
     write_result,
 )
 from tessera.streaming.cube_stream import cube_report, run_cube_stream
+from tessera.streaming.sample_stream import run_sample_stream, weighted_sample
 
 # ---------------------------------------------------------------------------
 # Cube job
@@ -448,3 +449,25 @@ def sample_group_coverage(spark: SparkSession, root: str) -> DataFrame:
         rows, "query int, source string, exact_groups bigint, sampled_groups bigint, covered_groups bigint"
     )
     return out.withColumn("coverage", F.try_divide(F.col("covered_groups").cast("double"), F.col("exact_groups")))
+
+
+# ---------------------------------------------------------------------------
+# A sample kept by a stream
+
+SAMPLE_STREAM_STRATA = ("l_returnflag", "l_linestatus", "l_shipmode")
+SAMPLE_STREAM_SIZE = 200
+
+
+def line_stream_sample(spark: SparkSession, root: str) -> DataFrame:
+    """200 order lines per return flag, line status and ship mode, kept by a stream over the files in ``root``."""
+    work = new_work_dir(spark, "sample-stream")
+    table = run_sample_stream(
+        spark,
+        f"{table_path(root, 'tpch_lineitem')}*",
+        tpch_schema("lineitem"),
+        SAMPLE_STREAM_STRATA,
+        SAMPLE_STREAM_SIZE,
+        f"{work}/sample",
+        f"{work}/checkpoint",
+    )
+    return weighted_sample(table.read(spark), SAMPLE_STREAM_STRATA)
