@@ -20,31 +20,48 @@ from tessera.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the toxicity model rejects."""
+    """Drop documents that the toxicity model rejects; texts without words stay."""
     model = learn_toxicity(docs, read_table(spark, root, "labels"))
-    return score_toxicity(docs, model, column="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = "toxicity" + "_" * max(map(len, docs.columns))
+    return score_toxicity(docs, model, column=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group, and one of equal rows.
+
+    Documents without words or without an id stay. Rows that share an id but differ
+    belong to one document and stay or go together.
+    """
     groups = near_duplicate_groups(docs)
     copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Only rows whose id occurs again are compared as a whole.
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 and doc_id is not null").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates()).select(*docs.columns)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take benchmark passages out of the texts; a document that held nothing else goes."""
-    found = cut_benchmark_text(find_benchmark_text(docs, read_table(spark, root, "benchmark")))
+    """Take benchmark passages out of the texts; a document that held nothing else goes.
+
+    ``n_chars`` follows the text where there is such a column. Null and empty texts
+    stay as they are.
+    """
+    # The search adds columns of its own, so those of the documents take other names meanwhile.
+    names = {c: c if c == "text" else f"own_{c}" for c in docs.columns}
+    found = cut_benchmark_text(find_benchmark_text(docs.toDF(*names.values()), read_table(spark, root, "benchmark")))
     hit = F.size("hits") > 0
     left = found.where(~hit | F.col("text").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"))
-    return left.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars"))).select(
-        *[F.col(c).cast(t).alias(c) for c, t in docs.dtypes]
-    )
+    if "n_chars" in names:
+        left = left.withColumn("own_n_chars", F.when(hit, F.length("text")).otherwise(F.col("own_n_chars")))
+    return left.select(*[F.col(names[c]).cast(t).alias(c) for c, t in docs.dtypes])
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or thin out the documents of each source to its target."""
-    return repeat_documents(mix_sources(docs))
+    """Repeat or thin out the documents of each source to its target; a null source is one of them."""
+    own = "own_mix" + "_" * max(map(len, docs.columns))
+    mixed = repeat_documents(mix_sources(docs.withColumnRenamed("mix", own)))
+    return mixed.withColumnRenamed(own, "mix").select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
