@@ -247,11 +247,16 @@ def near_duplicate_groups(
     )
 
     first = entries.groupBy(F.col("id").alias("u")).agg(F.min("low").alias("v")).where("u != v")
-    links = stored(_confirmed(first, sets, percent), "near-links")
+
+    def joined(parts: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        """Components after confirming ``pairs``; those found before stand in for the links that made them."""
+        links = _confirmed(pairs, sets, percent)
+        if parts is not None:
+            links = links.unionByName(parts.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v")))
+        return stored(connected_components(nodes, links).select("node", "component"), "near-parts")
 
     # Buckets that still hold several components: compare with the bucket's best-met document.
-    def still_apart(links: DataFrame) -> DataFrame:
-        parts = stored(connected_components(nodes, links), "near-parts")
+    def still_apart(parts: DataFrame) -> DataFrame:
         placed = entries.select("id", "key").join(parts.withColumnRenamed("node", "id"), "id").join(met, "id")
         buckets = placed.groupBy("key").agg(
             F.min("component").alias("low"),
@@ -260,15 +265,13 @@ def near_duplicate_groups(
         )
         return stored(placed.join(buckets.where("low != high").drop("low", "high"), "key"), "near-open")
 
-    apart = still_apart(links)
+    parts = joined(None, first)
+    apart = still_apart(parts)
     other = apart.where("component != centre.component")
-    centres = other.select(F.col("id").alias("u"), F.col("centre.id").alias("v")).distinct()
-    links = links.unionByName(stored(_confirmed(centres, sets, percent), "near-links"))
-
-    pairs = _pairs_around_centres(still_apart(links), sets, percent)
-    links = links.unionByName(stored(_confirmed(pairs, sets, percent), "near-links"))
+    parts = joined(parts, other.select(F.col("id").alias("u"), F.col("centre.id").alias("v")).distinct())
+    parts = joined(parts, _pairs_around_centres(still_apart(parts), sets, percent))
 
-    parts = connected_components(nodes, links).select(F.col("node").alias("one"), "component")
+    parts = parts.withColumnRenamed("node", "one")
     grouped = (
         members.join(parts, "one", "left")
         .groupBy("id")
