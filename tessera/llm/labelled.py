@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that a classifier is fitted on at most. Scoring always covers every document.
 TRAINING_ROWS = 20_000
+#: Rows that a fit computes with at once.
+BLOCK_ROWS = 1000
 
 
 def fold(id_column: str, folds: int) -> Column:
@@ -56,18 +58,28 @@ def copy_weights(keys: np.ndarray) -> np.ndarray:
 def fit_logistic(
     rows: np.ndarray, target: np.ndarray, weight: np.ndarray, penalty: np.ndarray, steps: int = 60
 ) -> np.ndarray:
-    """Weights of a logistic model by Newton steps; ``penalty`` is a quadratic form on the weights."""
+    """Weights of a logistic model by Newton steps; ``penalty`` is a quadratic form on the weights.
+
+    ``rows`` may be of any number type; only a block of them is widened at a time.
+    """
     model = np.zeros(rows.shape[1])
+    blocks = [slice(k, k + BLOCK_ROWS) for k in range(0, len(rows), BLOCK_ROWS)]
+
+    def scores(m: np.ndarray) -> np.ndarray:
+        return np.concatenate([rows[b].astype(np.float64) @ m for b in blocks])
 
     def loss(m: np.ndarray) -> float:
-        score = rows @ m
+        score = scores(m)
         return float(weight @ (np.logaddexp(0, score) - target * score) + m @ penalty @ m / 2)
 
     now = loss(model)
     for _ in range(steps):
-        share = 1 / (1 + np.exp(-np.clip(rows @ model, -30, 30)))
-        gradient = rows.T @ (weight * (share - target)) + penalty @ model
-        curvature = (rows * (weight * share * (1 - share))[:, None]).T @ rows + penalty
+        share = 1 / (1 + np.exp(-np.clip(scores(model), -30, 30)))
+        gradient, curvature = penalty @ model, penalty.copy()
+        for b in blocks:
+            wide = rows[b].astype(np.float64)
+            gradient += wide.T @ (weight[b] * (share[b] - target[b]))
+            curvature += (wide * (weight[b] * share[b] * (1 - share[b]))[:, None]).T @ wide
         step = np.linalg.solve(curvature + 1e-9 * np.eye(len(model)), gradient)
         size = 1.0
         while size > 1e-6 and loss(model - size * step) > now:

@@ -135,7 +135,7 @@ def fit_toxicity(
 
     wanted = F.array(*[F.lit(int(w)) for w in chosen.view(np.int64)])
     held = examples.select("id", F.array_intersect("words", wanted).alias("words")).toPandas().drop_duplicates("id")
-    matrix = np.zeros((len(rows), len(chosen) + 1))
+    matrix = np.zeros((len(rows), len(chosen) + 1), np.uint8)
     matrix[:, -1] = 1
     for row, own in enumerate(held.sort_values("id")["words"]):
         matrix[row, np.searchsorted(chosen, np.asarray(own, np.int64).view(np.uint64))] = 1
