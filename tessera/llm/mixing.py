@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.intermediate import stored
 from tessera.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MOST_COPIES = 2.0
+#: Up to this many sources, their totals go to every task, so that no text is shuffled.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -77,17 +80,21 @@ def mix_sources(
     without a single word are taken once. Rows with equal ids draw alike. A
     column named ``mix`` is replaced.
     """
-    sized = documents.withColumn("mix", word_count(F.col(text_column)))
-    sizes = sized.select(F.col(source_column).alias("source"), F.col("mix").alias("size"))
-    totals = source_targets(sizes, weights, total_share, most_copies).toDF("_source", "_size", "_target")
-    rate = F.when(F.col("_size") > 0, F.col("_target") / F.col("_size")).otherwise(F.lit(1.0))
+    size = word_count(F.col(text_column))
+    sizes = documents.select(F.col(source_column).alias("source"), size.alias("size"))
+    found = stored(source_targets(sizes, weights, total_share, most_copies), "source-targets")
+    total = F.struct(F.col("source").alias("name"), "source_size", "target").alias("mix")
+    totals = found.select(total)
+    if found.count() <= BROADCAST_SOURCES:
+        totals = F.broadcast(totals)
+    sized = documents.drop("mix")
+    own, target = F.col("mix.source_size"), F.col("mix.target")
+    rate = F.when(own > 0, target / own).otherwise(F.lit(1.0))
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 11) / F.lit(float(1 << 53))
     copies = F.floor(rate) + (drawn < rate - F.floor(rate)).cast("long")
-    mix = F.struct(
-        F.col("mix").alias("size"), F.col("_size").alias("source_size"), F.col("_target").alias("target"), copies.alias("copies")
-    )
-    joined = sized.join(totals, sized[source_column].eqNullSafe(totals["_source"]))
-    return joined.withColumn("mix", mix).drop("_source", "_size", "_target")
+    joined = sized.join(totals, sized[source_column].eqNullSafe(totals["mix"]["name"]))
+    mix = F.struct(size.alias("size"), own.alias("source_size"), target.alias("target"), copies.alias("copies"))
+    return joined.withColumn("mix", mix)
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

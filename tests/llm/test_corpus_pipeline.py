@@ -34,3 +34,20 @@ def test_empty_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, root)
     assert docs.count() == 0
+
+
+def test_given_columns_and_odd_rows_survive(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{root}/documents.parquet").limit(60).drop("n_chars")
+    extra = {c: F.lit(c) for c in ("n_words", "items", "hits", "_size", "_source", "_toxicity", "mix", "toxicity", "rows")}
+    odd = spark.createDataFrame(
+        [(-1, None, "en", None), (-2, "", "en", "s"), (-3, "word " * 200_000, None, "s"), (None, None, None, None)], docs.schema
+    )
+    once = docs.unionAll(odd).withColumns(extra)
+    docs = once.unionAll(once)
+    counts = []
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, root).cache()
+        assert docs.where(" or ".join(f"`{c}` is null or `{c}` != '{c}'" for c in extra)).isEmpty(), name
+        counts.append(docs.where("doc_id = -1").count())
+    assert counts[:3] == [2, 1, 1]
