@@ -106,18 +106,16 @@ def fit_toxicity(
     """
     key = texts.schema["id"].dataType.simpleString()
     schema = f"id {key}, label int, words array<bigint>, keys array<bigint>"
-    examples = stored(texts.mapInArrow(_distinct_words, schema), "toxicity-words")
-    rows = examples.select("id", "label", "keys").toPandas().drop_duplicates("id").sort_values("id")
-    label = rows["label"].to_numpy(np.float64)
+    examples = stored(texts.dropDuplicates(["id"]).mapInArrow(_distinct_words, schema), "toxicity-words")
+    rows = examples.select("id", "label", "keys").orderBy("id").toArrow().combine_chunks()
+    label = rows["label"].to_numpy().astype(np.float64)
     if not len(rows) or label.min() == label.max():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 4.0 if len(rows) and label[0] else -4.0)
-    weight = copy_weights(np.stack(rows["keys"].to_numpy()))
+    weight = copy_weights(np.concatenate([c.flatten().to_numpy() for c in rows["keys"].chunks]).reshape(len(rows), -1))
     share = float(weight @ label / weight.sum())
 
     # Evidence: the log-likelihood ratio between one rate for all texts and one for each label.
-    weights = texts.sparkSession.createDataFrame(
-        list(zip(rows["id"].tolist(), weight.tolist(), strict=True)), f"id {key}, weight double"
-    )
+    weights = texts.sparkSession.createDataFrame(pa.table([rows["id"], weight], names=["id", "weight"]))
     used = examples.join(weights, "id").select("label", "weight", F.explode("words").alias("word"))
     counted = used.groupBy("word").agg(
         F.sum(F.col("weight") * F.col("label")).alias("toxic"), F.sum(F.col("weight") * (1 - F.col("label"))).alias("clean")
@@ -129,16 +127,20 @@ def fit_toxicity(
 
     evidence = F.round(2 * (part("toxic", share) + part("clean", 1 - share)), 6)
     telling = counted.select("word", evidence.alias("evidence")).where(F.col("evidence") >= EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), "word").limit(most_words).toPandas()["word"].to_numpy(np.int64)
+    best = telling.orderBy(F.desc("evidence"), "word").limit(most_words).toArrow()["word"].to_numpy()
     groups = [np.unique(hash_words(list(g))) for g in identity_terms]
     chosen = np.unique(np.concatenate([best.view(np.uint64), *groups]))
 
     wanted = F.array(*[F.lit(int(w)) for w in chosen.view(np.int64)])
-    held = examples.select("id", F.array_intersect("words", wanted).alias("words")).toPandas().drop_duplicates("id")
+    held = examples.select("id", F.array_intersect("words", wanted).alias("words")).orderBy("id").toArrow()["words"]
     matrix = np.zeros((len(rows), len(chosen) + 1), np.uint8)
     matrix[:, -1] = 1
-    for row, own in enumerate(held.sort_values("id")["words"]):
-        matrix[row, np.searchsorted(chosen, np.asarray(own, np.int64).view(np.uint64))] = 1
+    row = 0
+    for part in held.chunks:
+        lengths = np.diff(part.offsets.to_numpy())
+        found = np.searchsorted(chosen, part.flatten().to_numpy().view(np.uint64))
+        matrix[row + np.repeat(np.arange(len(part)), lengths), found] = 1
+        row += len(part)
 
     penalty = np.diag(np.append(np.full(len(chosen), 0.1), 1e-6))
     for group in groups:
