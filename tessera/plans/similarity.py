@@ -18,6 +18,7 @@ from tessera.operators.similarity import (
     similar_rows,
 )
 from tessera.sources.schemas import NAME_FILE_DDL, ddl_schema
+from tessera.sources.storage import cut_lineage, new_work_dir
 from tessera.sources.tables import read_name_file, read_table
 
 # Tokens kept as words: 4 to 20 lower-case ASCII letters, nothing else.
@@ -120,3 +121,40 @@ def similarity_join_job(spark: SparkSession, input_path: str, threshold: int, ou
     pairs = similarity_join(names, "name", int(threshold))
     pairs.write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)
+
+
+def correct_names(names: DataFrame, column: str = "name", threshold: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Replace each name by its most common near name, if that is more common: ``(records, replacements)``.
+
+    ``records`` are the rows of ``names`` with ``corrected_name`` and ``support``, how
+    often the corrected name occurs as stored. Of near names that occur equally
+    often the first in code-point order wins. Corrections look at stored names
+    only, so they don't chain. Null and empty names stay and replace nothing.
+    ``replacements`` lists each replaced name once, with both counts.
+    """
+    count = names.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("own")).agg(F.count(F.lit(1)).alias("own_support"))
+    count = cut_lineage(count)
+    near = similarity_join(count.where("own != ''"), "own", threshold, symmetric=True, left_name="own", right_name="near")
+    found = near.join(count.select(F.col("own").alias("near"), F.col("own_support").alias("near_support")), "near")
+    best = found.groupBy("own").agg(F.min(F.struct((-F.col("near_support")).alias("n"), F.col("near").alias("name"))).alias("best"))
+    judged = count.join(best, "own", "left").select("own", "own_support", "best.name", (-F.col("best.n")).alias("name_support"))
+    better = F.col("name_support") > F.col("own_support")
+    replacements = judged.where(better).select(
+        F.col("own").alias(column), F.col("own_support").alias("support"), F.col("name").alias("corrected_name"),
+        F.col("name_support").alias("corrected_support"),
+    )
+    choice = judged.select(
+        F.col("own").alias("_own"),
+        F.when(better, F.col("name")).otherwise(F.col("own")).alias("corrected_name"),
+        F.when(better, F.col("name_support")).otherwise(F.col("own_support")).alias("support"),
+    )
+    return names.join(choice, names[column] == choice["_own"], "left").drop("_own"), replacements
+
+
+def author_correction(spark: SparkSession, root: str) -> DataFrame:
+    """Correct likely misspellings of author names; writes the records and the list of replacements."""
+    work = new_work_dir(spark, "author-correction")
+    records, replacements = correct_names(read_table(spark, root, "author_names"))
+    records.select("rec_id", "name", "corrected_name", "support").write.parquet(f"{work}/records")
+    replacements.write.parquet(f"{work}/replacements")
+    return spark.read.parquet(f"{work}/records")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,3 +114,42 @@ class VersionedTable:
         while len(self._written) > 2:
             path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{self._written.pop(0)}")
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class TableSet:
+    """Several Parquet tables whose updates become visible together.
+
+    All tables of a version are written first, then one commit record that names
+    their folder. A job that fails before the record leaves every table as it was.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def latest(self, spark: SparkSession) -> dict | None:
+        """The current ``version`` and its ``folder``, or None before the first commit."""
+        try:
+            commits = spark.read.schema("version bigint, folder string").parquet(f"{self.path}/_commits/*")
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        row = commits.orderBy(F.col("version").desc(), "folder").first()
+        return row.asDict() if row else None
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        last = self.latest(spark)
+        if last is None:
+            raise ValueError(f"nothing was committed to {self.path}")
+        return spark.read.parquet(f"{self.path}/{last['folder']}/{name}")
+
+    def commit(self, spark: SparkSession, tables: dict[str, DataFrame]) -> int:
+        """Write all ``tables`` as the next version and make them current; returns the version."""
+        last = self.latest(spark)
+        version = int(last["version"]) + 1 if last else 0
+        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.path}/{folder}/{name}")
+        record = spark.createDataFrame([(version, folder)], "version bigint, folder string").coalesce(1)
+        record.write.mode("errorifexists").parquet(f"{self.path}/_commits/{folder}")
+        return version
