@@ -15,10 +15,12 @@ candidates are verified with Spark's bounded ``levenshtein``:
     Search in Large Dictionaries", 2007). The number of signatures grows like
     ``length^t``, so this is used only up to a length cut-off.
 ``segments`` (long strings)
-    Cut each indexed string into ``t + 1`` pieces; a string within distance
-    ``t`` must contain one piece unchanged, shifted by at most ``t`` places
-    (Li et al., "Pass-Join", PVLDB 2011). Each probe string yields at most
-    ``(2t+1)^2 (t+1)`` probes, whatever its length.
+    Cut each indexed string into pieces. ``t`` edits damage at most ``t`` of them,
+    so of any ``t + 1`` pieces a string within distance ``t`` contains one
+    unchanged, shifted by at most ``t`` places (after Li et al., "Pass-Join",
+    PVLDB 2011). Only the ``t + 1`` pieces that occur in the fewest strings are
+    indexed: a start or phrase that many strings share makes no candidates. Each
+    probe string yields a bounded number of probes, whatever its length.
 
 The default ``auto`` strategy uses deletions for pairs of strings up to the
 cut-off and segments for every pair involving a longer string, so both the
@@ -30,7 +32,7 @@ give the same pairs but are quadratic in the worst case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STRATEGIES = ("auto", "deletions", "segments", "anchor", "cartesian")
@@ -120,14 +122,19 @@ def deletion_signatures(values: DataFrame, threshold: int, max_length: int | Non
     return rows.select(sig.alias("signature"), "value")
 
 
-def _segment_start_len(length: Column, i: Column, pieces: int) -> tuple[Column, Column]:
+def _piece_count(length: Column, threshold: int) -> Column:
+    """Pieces of about four characters, at least ``threshold + 1`` and at most five times as many."""
+    return F.greatest(F.lit(threshold + 1), F.least(F.floor(length / 4), F.lit(5 * (threshold + 1)))).cast("int")
+
+
+def _segment_start_len(length: Column, i: Column, pieces: Column) -> tuple[Column, Column]:
     """1-based start and length of piece ``i`` (0-based) when ``length`` chars are cut into ``pieces`` nearly equal parts.
 
     The first ``pieces - length % pieces`` pieces are one character shorter.
     """
     q = F.floor(length / pieces).cast("int")
     r = (length % pieces).cast("int")
-    short_count = F.lit(pieces) - r
+    short_count = pieces - r
     extra_before = F.greatest(F.lit(0), i - short_count)
     start = F.lit(1) + i * q + extra_before
     seg_len = q + F.when(i >= short_count, F.lit(1)).otherwise(F.lit(0))
@@ -135,10 +142,11 @@ def _segment_start_len(length: Column, i: Column, pieces: int) -> tuple[Column,
 
 
 def segment_index(values: DataFrame, threshold: int, min_length: int) -> DataFrame:
-    """``(length, piece, text, value)`` for values longer than ``min_length`` cut into ``threshold + 1`` pieces."""
-    pieces = threshold + 1
+    """``(length, piece, text, value)`` for all pieces of the values longer than ``min_length``."""
     v = values.where(F.char_length("value") > F.lit(max(min_length, threshold)))
-    v = v.select("value", F.char_length("value").alias("length"), F.explode(F.sequence(F.lit(0), F.lit(threshold))).alias("piece"))
+    v = v.select("value", F.char_length("value").alias("length"))
+    pieces = _piece_count(F.col("length"), threshold)
+    v = v.select("*", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
     start, seg_len = _segment_start_len(F.col("length"), F.col("piece"), pieces)
     return v.select("length", "piece", F.substr(F.col("value"), start, seg_len).alias("text"), "value")
 
@@ -147,7 +155,8 @@ def segment_probes(values: DataFrame, threshold: int, min_length: int) -> DataFr
     """``(length, piece, text, probe)``: substrings of each value where a piece of an indexed string could sit.
 
     For each indexed length ``l`` within ``threshold`` of the probe's own length
-    (and above ``min_length``), each piece, and each shift in ``[-t, t]``.
+    (and above ``min_length``), each piece, and each shift in ``[-t, t]``. A text
+    found at several shifts is one probe.
     """
     t = threshold
     lo_len = max(min_length, threshold) + 1
@@ -158,12 +167,13 @@ def segment_probes(values: DataFrame, threshold: int, min_length: int) -> DataFr
         "m",
         F.explode(F.sequence(F.greatest(F.col("m") - F.lit(t), F.lit(lo_len)), F.col("m") + F.lit(t))).alias("length"),
     )
-    v = v.select("value", "m", "length", F.explode(F.sequence(F.lit(0), F.lit(t))).alias("piece"))
-    v = v.select("value", "m", "length", "piece", F.explode(F.sequence(F.lit(-t), F.lit(t))).alias("shift"))
-    start, seg_len = _segment_start_len(F.col("length"), F.col("piece"), t + 1)
-    pos = start + F.col("shift")
-    v = v.where((pos >= F.lit(1)) & (pos + seg_len - F.lit(1) <= F.col("m")))
-    return v.select("length", "piece", F.substr(F.col("value"), pos, seg_len).alias("text"), F.col("value").alias("probe"))
+    pieces = _piece_count(F.col("length"), t)
+    v = v.select("*", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
+    start, seg_len = _segment_start_len(F.col("length"), F.col("piece"), pieces)
+    first, last = F.greatest(start - t, F.lit(1)), F.least(start + t, F.col("m") - seg_len + 1)
+    places = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    texts = F.array_distinct(F.transform(places, lambda at: F.substr(F.col("value"), at, seg_len)))
+    return v.select("length", "piece", F.explode(texts).alias("text"), F.col("value").alias("probe"))
 
 
 # ---------------------------------------------------------------------------
@@ -182,9 +192,13 @@ def _deletion_candidates(values: DataFrame, threshold: int, max_length: int | No
 
 
 def _segment_candidates(values: DataFrame, threshold: int, min_length: int) -> DataFrame:
-    index = segment_index(values, threshold, min_length)
+    piece = ["length", "piece", "text"]
     probes = segment_probes(values, threshold, min_length)
-    joined = index.join(probes, ["length", "piece", "text"]).where(F.col("value") != F.col("probe"))
+    met = probes.groupBy(*piece).agg(F.count(F.lit(1)).alias("met"))
+    index = segment_index(values, threshold, min_length).join(met, piece)
+    rarest = Window.partitionBy("value").orderBy("met", "piece")
+    index = index.withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= threshold + 1)
+    joined = index.join(probes, piece).where(F.col("value") != F.col("probe"))
     return joined.select(*_ordered(F.col("value"), F.col("probe")))
 
 

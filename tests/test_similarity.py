@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.similarity import (
     STRATEGIES,
+    _segment_candidates,
     assign_anchors,
     distinct_values,
     similar_value_pairs,
@@ -224,3 +226,20 @@ def test_pairs_across_the_deletion_cutoff(spark, t):
     df = spark.createDataFrame([(v,) for v in sorted(values)], "value string")
     got = {tuple(r) for r in similar_value_pairs(df, t).collect()}
     assert got == brute_pairs(values, t)
+
+
+@pytest.mark.parametrize("threshold", [1, 2])
+def test_shared_starts_make_few_candidates(spark, threshold):
+    # Invented titles that begin alike: without rare pieces, all of them would be compared with each other.
+    rng = random.Random(5)
+    title = "The collected letters and papers of "
+    names = [title + "".join(rng.choice("abcdefghij") for _ in range(30)) for _ in range(2000)]
+    sizes = []
+    for count in (500, 2000):
+        values = spark.createDataFrame([(n,) for n in names[:count]], "value string")
+        sizes.append(_segment_candidates(values, threshold, 24).distinct().count())
+    assert sizes[1] < 8 * max(sizes[0], 50) and sizes[1] < 2000
+    near = [n[:40] + "x" + n[41:] for n in names[:50]] + [n[:20] + n[20 + threshold :] for n in names[50:100]]
+    values = spark.createDataFrame([(n,) for n in names + near], "value string")
+    got = {tuple(r)[:2] for r in similar_value_pairs(values, threshold).collect()}
+    assert got == {tuple(sorted((n, m))) for n, m in zip(names, near)}
