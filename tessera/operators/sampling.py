@@ -56,23 +56,26 @@ def _data_columns(df: DataFrame) -> list[str]:
 def uniform_sample(df: DataFrame, fraction: float, seed: int = 100, independent_repeats: bool = True) -> DataFrame:
     """Keep each stored row independently with probability ``fraction``.
 
-    Exact repeats of a row are distinct draws: identical rows are grouped (with
-    map-side combining), copy ``j`` of a row is kept when the seeded hash of
-    (row, j) falls below ``fraction``, and kept copies are expanded again. The
-    result depends only on the seed and the data. That grouping is a shuffle
-    of the whole table; ``independent_repeats=False`` filters each row on the
-    hash of its content alone, without any shuffle, at the price of keeping
-    or dropping all copies of a repeated row together.
+    Exact repeats of a row are distinct draws: copy ``j`` of a row is kept when the
+    seeded hash of (row, j) falls below ``fraction``. The result depends only on
+    the seed and the data. Repeats are found by row hash, eight bytes a row; only
+    they are grouped and numbered, and all other rows are filtered in place.
+    ``independent_repeats=False`` filters each row on the hash of its content
+    alone, which keeps or drops all copies of a repeated row together.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     cols = df.columns
     if not independent_repeats:
         return df.where(hash_uniform(seed, *cols) < F.lit(float(fraction)))
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    limit = F.lit(float(fraction))
+    hashed = df.withColumn("_hash", F.xxhash64(*cols))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash")
+    once = hashed.where(hash_uniform(seed, *cols, F.lit(1)) < limit).join(repeated, "_hash", "left_anti")
+    counted = hashed.join(repeated, "_hash", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
-    kept = copies.where(hash_uniform(seed, *cols, "_copy") < F.lit(float(fraction)))
-    return kept.select(*cols)
+    kept = copies.where(hash_uniform(seed, *cols, "_copy") < limit)
+    return once.select(*cols).unionByName(kept.select(*cols))
 
 
 # ---------------------------------------------------------------------------
