@@ -2,8 +2,9 @@
 
 Documents are sorted by id and encoded one after another, each with an end id
 behind it. The ids are cut into sequences of one length, whatever the document
-borders, and written as fixed-size lists together with a mask. Any sequence of a
-file is therefore found by its number, without reading or copying the ones before.
+borders, and written as fixed-size lists together with a mask of one bit an id,
+false for the filling after a file's last id. Any sequence of a file is therefore
+found by its number, without reading or copying the ones before.
 
 One task writes one file as a stream. Only files named in the returned list
 count, so a task that ran twice leaves at most an unused file behind.
@@ -37,9 +38,6 @@ from tessera.sources.tables import read_table
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 0
-#: Values of the mask: filling after the last id of a file, an id, the last id of a document.
-FILLING, INSIDE, LAST = 0, 1, 2
-
 _REMEMBERED_BYTES = 160_000_000
 _PIECE_BYTES = 8_000_000
 
@@ -138,48 +136,51 @@ def _encoder(definition: str) -> TextEncoder:
 
 
 class SequenceWriter:
-    """One Arrow file of sequences with their masks and the documents that end in each."""
+    """One Arrow file of sequences with their masks, and the documents that end in each with the place of their last id."""
 
     def __init__(self, sink, id_type: np.dtype, document_type: pa.DataType, length: int):
         self.length = length
-        self.tokens, self.mask = np.zeros(0, id_type), np.zeros(0, np.uint8)
+        self.tokens, self.ends = np.zeros(0, id_type), np.zeros(0, np.int64)
         self.documents = pa.array([], document_type)
         self.n_tokens = self.n_documents = 0
         self.schema = pa.schema(
             [
                 ("tokens", pa.list_(pa.from_numpy_dtype(id_type), length)),
-                ("mask", pa.list_(pa.uint8(), length)),
+                ("mask", pa.list_(pa.bool_(), length)),
                 ("documents", pa.list_(document_type)),
+                ("ends", pa.list_(pa.int32())),
             ]
         )
         self.file = pa.ipc.new_file(sink, self.schema)
 
-    def add(self, tokens: np.ndarray, mask: np.ndarray, documents: pa.Array) -> None:
+    def add(self, tokens: np.ndarray, ends: np.ndarray, documents: pa.Array) -> None:
+        """Append whole documents; ``ends`` are the places of their last ids in ``tokens``."""
         self.n_tokens += len(tokens)
         self.n_documents += len(documents)
-        self.tokens, self.mask = np.concatenate([self.tokens, tokens]), np.concatenate([self.mask, mask])
+        self.ends = np.concatenate([self.ends, len(self.tokens) + ends])
+        self.tokens = np.concatenate([self.tokens, tokens])
         self.documents = pa.concat_arrays([self.documents, documents])
         step = self.length * SEQUENCES_PER_BATCH
         full = len(self.tokens) // step * step
         for first in range(0, full, step):
-            self._write(self.tokens[first : first + step], self.mask[first : first + step])
-        self.tokens, self.mask = self.tokens[full:], self.mask[full:]
+            self._write(self.tokens[first : first + step], step)
+        self.tokens = self.tokens[full:]
 
-    def _write(self, tokens: np.ndarray, mask: np.ndarray) -> None:
-        ends = np.count_nonzero(mask.reshape(-1, self.length) == LAST, axis=1)
-        borders = np.concatenate([[0], np.cumsum(ends)]).astype(np.int32)
+    def _write(self, tokens: np.ndarray, filled: int) -> None:
+        borders = np.searchsorted(self.ends, np.arange(0, len(tokens) + 1, self.length)).astype(np.int32)
+        here = int(borders[-1])
         columns = [
             pa.FixedSizeListArray.from_arrays(pa.array(tokens), self.length),
-            pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length),
-            pa.ListArray.from_arrays(pa.array(borders), self.documents.slice(0, int(borders[-1]))),
+            pa.FixedSizeListArray.from_arrays(pa.array(np.arange(len(tokens)) < filled), self.length),
+            pa.ListArray.from_arrays(pa.array(borders), self.documents.slice(0, here)),
+            pa.ListArray.from_arrays(pa.array(borders), pa.array((self.ends[:here] % self.length).astype(np.int32))),
         ]
         self.file.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
-        self.documents = self.documents.slice(int(borders[-1]))
+        self.documents, self.ends = self.documents.slice(here), self.ends[here:] - len(tokens)
 
     def close(self) -> None:
         if len(self.tokens):
-            filling = -len(self.tokens) % self.length
-            self._write(np.pad(self.tokens, (0, filling)), np.pad(self.mask, (0, filling)))
+            self._write(np.pad(self.tokens, (0, -len(self.tokens) % self.length)), len(self.tokens))
         self.file.close()
 
 
@@ -214,17 +215,17 @@ def write_token_files(
             for first, end, data, offsets in pieces(batch.column(1), _PIECE_BYTES):
                 ids, sizes = encoder.encode(data, offsets)
                 ends = np.cumsum(sizes + 1) - 1
-                mask = np.full(len(ids) + len(sizes), INSIDE, np.uint8)
-                mask[ends] = LAST
-                tokens = np.full(len(mask), end_id, encoder.id_type)
-                tokens[mask == INSIDE] = ids
+                inside = np.ones(len(ids) + len(sizes), bool)
+                inside[ends] = False
+                tokens = np.full(len(inside), end_id, encoder.id_type)
+                tokens[inside] = ids
                 if writer is None:
                     store, folder = pyarrow.fs.FileSystem.from_uri(path)
                     store.create_dir(folder, recursive=True)
                     name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}.arrow"
                     sink = store.open_output_stream(f"{folder}/{name}")
                     writer = SequenceWriter(sink, encoder.id_type, document_type, length)
-                writer.add(tokens, mask, batch.column(0).slice(first, end - first).cast(document_type))
+                writer.add(tokens, ends, batch.column(0).slice(first, end - first).cast(document_type))
         if writer is not None:
             writer.close()
             sink.close()
@@ -244,20 +245,19 @@ class TokenFile:
         self.source = pa.memory_map(place) if local else store.open_input_file(place)
         self.reader = pa.ipc.open_file(self.source)
 
-    def batches(self) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-        """``(tokens, mask, documents)`` of each batch; the first two have one row per sequence."""
+    def batches(self) -> Iterator[tuple[np.ndarray, pa.BooleanArray, pa.Array, np.ndarray]]:
+        """``(tokens, mask, documents, ends)`` of each batch, one after another; ``ends`` are places in ``tokens``."""
         for k in range(self.reader.num_record_batches):
-            yield self._batch(k)
+            batch = self.reader.get_batch(k)
+            tokens, mask, documents, ends = (column.flatten() for column in batch.columns)
+            sequence = np.repeat(np.arange(len(batch)), np.diff(batch.column(3).offsets.to_numpy()))
+            places = sequence * batch.schema.field("tokens").type.list_size + ends.to_numpy()
+            yield tokens.to_numpy(zero_copy_only=True), mask, documents, places
 
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Tokens and mask of one sequence."""
-        tokens, mask, _ = self._batch(number // SEQUENCES_PER_BATCH)
-        return tokens[number % SEQUENCES_PER_BATCH], mask[number % SEQUENCES_PER_BATCH]
-
-    def _batch(self, k: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        batch = self.reader.get_batch(k)
-        tokens, mask = (c.flatten().to_numpy(zero_copy_only=True).reshape(len(c), -1) for c in batch.columns[:2])
-        return tokens, mask, batch.column(2).flatten()
+        batch = self.reader.get_batch(number // SEQUENCES_PER_BATCH).slice(number % SEQUENCES_PER_BATCH, 1)
+        return batch.column(0).flatten().to_numpy(zero_copy_only=True), batch.column(1).flatten()
 
 
 def read_token_documents(files: DataFrame, path: str, id_type: T.DataType | None = None) -> DataFrame:
@@ -279,15 +279,14 @@ def read_token_documents(files: DataFrame, path: str, id_type: T.DataType | None
         for batch in batches:
             for job in batch.to_pylist():
                 start, size, crc = job["start"], 0, 0
-                for tokens, mask, documents in TokenFile(f"{path}/{job['file']}").batches():
-                    ids = tokens.ravel().astype("<u4")
-                    flat = mask.ravel()
+                for tokens, mask, documents, ends in TokenFile(f"{path}/{job['file']}").batches():
+                    ids = tokens.astype("<u4")
                     rows, first = [], 0
-                    for last in (np.flatnonzero(flat == LAST) + 1).tolist():
+                    for last in (ends + 1).tolist():
                         size += last - first
                         rows.append((start, size, zlib.crc32(ids[first:last], crc)))
                         start, size, crc, first = start + size, 0, 0, last
-                    rest = int(np.count_nonzero(flat[first:]))
+                    rest = mask.true_count - first
                     size, crc = size + rest, zlib.crc32(ids[first : first + rest], crc)
                     if rows:
                         columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tessera.llm.token_files import LAST, TextEncoder, TokenFile, read_token_documents, write_token_files
+from tessera.llm.token_files import TextEncoder, TokenFile, read_token_documents, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -59,13 +59,14 @@ def test_files_hold_every_document_in_order(spark, scratch_dir, definition):
     listed = files.orderBy("part").collect()
     assert sum(f.n_documents for f in listed) == len(rows)
     file = TokenFile(f"{path}/{listed[0].file}")
-    whole = np.concatenate([tokens for tokens, _, _ in file.batches()])
-    masks = np.concatenate([mask for _, mask, _ in file.batches()])
-    assert whole.shape[1] == 64 and np.count_nonzero(masks) == listed[0].n_tokens
-    assert np.count_nonzero(masks == LAST) == listed[0].n_documents
+    parts = list(file.batches())
+    whole = np.concatenate([tokens for tokens, _, _, _ in parts]).reshape(-1, 64)
+    masks = np.concatenate([mask.to_numpy(zero_copy_only=False) for _, mask, _, _ in parts]).reshape(-1, 64)
+    assert np.count_nonzero(masks) == listed[0].n_tokens
+    assert sum(len(ends) for _, _, _, ends in parts) == listed[0].n_documents
     for k in (0, len(whole) // 2, len(whole) - 1):
         tokens, mask = file.sequence(k)
-        assert (tokens == whole[k]).all() and (mask == masks[k]).all() and not tokens.flags.owndata
+        assert (tokens == whole[k]).all() and mask.to_pylist() == masks[k].tolist() and not tokens.flags.owndata
 
 
 def test_empty_table_makes_no_file(spark, scratch_dir, definition):
