@@ -4,6 +4,8 @@ Examples::
 
     python -m tessera cube --input /data/lineorder --dims lo_suppkey,lo_shipmode \\
         --measure lo_quantity --function SUM --output /out/cube
+    python -m tessera cube --input /data/sales --format delimited --schema "shop int, day date, amount double" \\
+        --dims shop,day --measure amount --output /out/sales_cube
     python -m tessera simjoin --input /data/names.csv --threshold 1 --output /out/pairs
     python -m tessera load --root /data/tables --output /out/clean
     python -m tessera samples --root /data/tables --output /out/samples
@@ -25,12 +27,15 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tessera")
     sub = p.add_subparsers(dest="command", required=True)
 
-    c = sub.add_parser("cube", help="cube one aggregate of one measure over a lineorder file")
+    c = sub.add_parser("cube", help="cube one aggregate of one measure over a stored table")
     c.add_argument("--input", required=True)
     c.add_argument("--dims", required=True, help="comma-separated dimension columns, in order")
     c.add_argument("--measure", required=True)
     c.add_argument("--function", default="SUM")
     c.add_argument("--strategy", default="two_phase", choices=["two_phase", "direct"])
+    c.add_argument("--schema", help="columns as 'name type, ...'; those of lineorder by default")
+    c.add_argument("--format", default="parquet", choices=["parquet", "delimited"])
+    c.add_argument("--sep", default="|", help="between the fields of delimited text")
     c.add_argument("--output", required=True)
 
     s = sub.add_parser("simjoin", help="pairs of distinct names within an edit distance")
@@ -59,7 +64,9 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "cube":
         dims = [d.strip() for d in args.dims.split(",") if d.strip()]
-        out = jobs.cube_job(spark, args.input, dims, args.measure, args.function, args.output, args.strategy)
+        out = jobs.cube_job(
+            spark, args.input, dims, args.measure, args.function, args.output, args.strategy, args.schema, args.format, args.sep
+        )
     elif args.command == "simjoin":
         out = similarity.similarity_join_job(spark, args.input, args.threshold, args.output)
     elif args.command == "load":

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cube import cube, label_cells
+from tessera.operators.frequent_cells import frequent_cells
 from tessera.sources.tables import read_table
 
 
@@ -77,6 +78,26 @@ def text_measure_cube(lineorder_with_text_quantity: DataFrame) -> DataFrame:
     return cube(lineorder_with_text_quantity, ["lo_shipmode", "lo_orderpriority"], "lo_quantity", "SUM")
 
 
+FREQUENT_CELL_DIMS = (
+    "lo_custkey",
+    "lo_partkey",
+    "lo_suppkey",
+    "lo_orderdate",
+    "lo_orderpriority",
+    "lo_quantity",
+    "lo_discount",
+    "lo_tax",
+    "lo_commitdate",
+    "lo_shipmode",
+)
+
+
+def frequent_line_cells(spark: SparkSession, root: str, share: str = "0.002") -> DataFrame:
+    """Value combinations over any of ten columns that cover at least 0.2 % of all order lines, with their revenue."""
+    lines = read_table(spark, root, "lineorder")
+    return frequent_cells(lines, FREQUENT_CELL_DIMS, "lo_revenue", share).withColumnRenamed("total", "revenue")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL of the cube reports, for checking the plans with another engine.
 # ``HAVING count(*) > 0`` keeps empty input from producing a grand-total row.
@@ -154,3 +175,12 @@ GROUP BY CUBE (lo_shipmode, lo_orderpriority)
 HAVING count(*) > 0
 ORDER BY label
 """
+
+FREQUENT_LINE_CELLS_SQL = f"""
+SELECT {", ".join(FREQUENT_CELL_DIMS)}, CAST(grouping({", ".join(FREQUENT_CELL_DIMS)}) AS BIGINT) AS grouping_id,
+       count(*) AS rows, count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM lineorder) AS share,
+       CAST(sum(lo_revenue) AS BIGINT) AS revenue
+FROM lineorder
+GROUP BY CUBE ({", ".join(FREQUENT_CELL_DIMS)})
+HAVING count(*) * 1000 >= 2 * (SELECT count(*) FROM lineorder) AND count(*) > 0
+"""

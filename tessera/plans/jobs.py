@@ -19,12 +19,13 @@ from tessera.operators.cube import FUNCTIONS, cube, cube_state, label_column, me
 from tessera.plans import approximate as ap
 from tessera.plans import workload as w
 from tessera.plans.sql import run_sql
-from tessera.sources.schemas import TPCH_TABLES, lineorder_schema, tpch_schema
+from tessera.sources.schemas import TPCH_TABLES, ddl_schema, lineorder_schema, tpch_schema
 from tessera.sources.storage import VersionedTable, new_work_dir
 from tessera.sources.tables import (
     TPCH_PREFIX,
     check_tpch_schemas,
     load_tpch,
+    read_quoted,
     read_result,
     table_path,
     write_result,
@@ -44,20 +45,27 @@ def cube_job(
     agg: str,
     output_path: str,
     strategy: str = "two_phase",
+    schema: T.StructType | str | None = None,
+    fmt: str = "parquet",
+    sep: str = "|",
 ) -> DataFrame:
-    """Cube one aggregate of one measure over ``dims`` of a lineorder file and write labelled cells.
+    """Cube one aggregate of one measure over ``dims`` of a stored table and write labelled cells.
 
-    The request is checked against the declared lineorder schema before any
-    data is read: unknown dimensions, measure or function raise ``ValueError``.
+    ``schema`` declares the table's columns (by default those of lineorder). The
+    request is checked against it before any data is read: unknown dimensions,
+    measure or function raise ``ValueError``. ``fmt`` is ``parquet``, or
+    ``delimited`` for text as :func:`read_quoted` takes it, with ``sep`` between fields.
     """
-    schema = lineorder_schema()
+    schema = lineorder_schema() if schema is None else ddl_schema(schema) if isinstance(schema, str) else schema
     names = set(schema.fieldNames())
     unknown = [c for c in [*dims, measure] if c not in names]
     if unknown:
         raise ValueError(f"unknown columns {unknown}")
     if agg.upper() not in FUNCTIONS:
         raise ValueError(f"unknown aggregate function {agg!r}; expected one of {FUNCTIONS}")
-    rows = spark.read.schema(schema).parquet(input_path)
+    if fmt not in ("parquet", "delimited"):
+        raise ValueError(f"unknown format {fmt!r}")
+    rows = spark.read.schema(schema).parquet(input_path) if fmt == "parquet" else read_quoted(spark, input_path, schema, sep)
     cells = cube(rows, dims, measure, agg, strategy)
     out = cells.select(*dims, "grouping_id", label_column(dims).alias("label"), F.col("value").cast("double"))
     out.write.mode("errorifexists").parquet(output_path)

@@ -105,6 +105,42 @@ def read_delimited(
     )
 
 
+# Stands for an empty unquoted field while a file is read, so that "" stays an empty string.
+_NO_VALUE = "\x00no value\x00"
+
+
+def read_quoted(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = "|") -> DataFrame:
+    """Read delimited text with a header line whose values may be double-quoted, inner quotes doubled.
+
+    Quoted values may hold separators and line breaks. An empty field is NULL and
+    ``""`` the empty string; spaces are kept. The read fails on another header, a
+    wrong number of fields, a stray quote, or a value of any column that doesn't
+    parse, whichever columns are used. Blank lines are skipped. A file is read by
+    one task, since only its start tells which line breaks are quoted, so large
+    tables should come as many files.
+    """
+    if isinstance(schema, str):
+        schema = ddl_schema(schema)
+    rows = (
+        spark.read.schema(schema)
+        .option("sep", sep)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", _NO_VALUE)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("unescapedQuoteHandling", "RAISE_ERROR")
+        .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
+        .option("columnPruning", False)
+        .csv(path)
+    )
+    # Always true, but it needs every column, so every value is parsed.
+    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) >= 0)
+
+
 def read_name_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a one-column CSV name file without a header into ``name string``.
 
