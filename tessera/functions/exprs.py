@@ -22,13 +22,14 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hash_uniform(seed: int, *cols: str | Column) -> Column:
+def hash_uniform(seed: int | Column, *cols: str | Column) -> Column:
     """A repeatable uniform number in [0, 1) derived from ``seed`` and the values.
 
     The value depends only on the row's content, never on partitioning or row
     order, so a sample drawn with it is the same on any cluster layout.
     """
-    h = F.xxhash64(F.lit(int(seed)), *[col_of(c) for c in cols])
+    first = seed if isinstance(seed, Column) else F.lit(int(seed))
+    h = F.xxhash64(first, *[col_of(c) for c in cols])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)
 
 

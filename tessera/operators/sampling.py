@@ -27,13 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.exprs import hash_uniform, stored_width
-from tessera.sources.storage import cut_lineage
+from tessera.sources.storage import cut_lineage, new_work_dir
 
 STRATUM = "_stratum"
 STRATUM_ROWS = "_stratum_rows"
 SAMPLE_ROWS = "_sample_rows"
 WEIGHT = "_weight"
 ROW_ID = "_row"
+SEED = "_seed"
 
 # Smallest number of rows kept from a stratum that has them, so that every
 # sampled stratum has a variance estimate.
@@ -184,35 +185,65 @@ def stratified_sample(
     struct), ``_stratum_rows`` (N_h), ``_sample_rows`` (n_h) and ``_weight``.
     ``allocation`` may pass a precomputed :func:`allocate` result.
     """
+    return stratified_draws(df, strata, measure, n, [seed], allocation).drop(SEED)
+
+
+def _same_values(left: DataFrame, right: DataFrame, columns: dict[str, str]) -> Column:
+    """Equality of column pairs, NULL matching NULL."""
+    cond = F.lit(True)
+    for a, b in columns.items():
+        cond = cond & left[a].eqNullSafe(right[b])
+    return cond
+
+
+def stratified_draws(
+    df: DataFrame,
+    strata: Sequence[str],
+    measure: str,
+    n: int,
+    seeds: Sequence[int],
+    allocation: DataFrame | None = None,
+) -> DataFrame:
+    """One :func:`stratified_sample` per seed, told apart by ``_seed``, all from one scan after the statistics.
+
+    The rows that may be drawn are written to the shared folder. Only if a stratum
+    got too few of them, as with many repeats of one row, is the table read again.
+    """
     strata = list(strata)
     cols = _data_columns(df)
     alloc = allocation if allocation is not None else allocate(cut_lineage(strata_stats(df, strata, measure)), n)
+    stratum_keys = {s: f"_k_{s}" for s in strata}
     alloc = alloc.select(
-        *[F.col(s).alias(f"_k_{s}") for s in strata],
+        *[F.col(s).alias(k) for s, k in stratum_keys.items()],
         F.col("rows").alias(STRATUM_ROWS),
         F.col("sample_rows").alias(SAMPLE_ROWS),
     )
-    cond = F.lit(True)
-    for s in strata:
-        cond = cond & df[s].eqNullSafe(alloc[f"_k_{s}"])
-    joined = df.select(*cols).join(alloc, cond).drop(*[f"_k_{s}" for s in strata])
-    u = hash_uniform(seed, *cols)
-    joined = joined.withColumn("_u", u)
-    # Pre-filter: keep rows whose hash lies below a cut-off that passes about
-    # n_h + 6 sqrt(n_h) + 10 rows, so the ranking never sees a whole large stratum.
+    each_seed = F.explode(F.array(*[F.lit(int(s)) for s in seeds]))
+    # A cut-off on the hash passes about n_h + 6 sqrt(n_h) + 10 rows, so the
+    # ranking never sees a whole large stratum.
     n_h = F.col(SAMPLE_ROWS).cast("double")
     cutoff = F.least(F.lit(1.0), (n_h + F.lit(6.0) * F.sqrt(n_h) + F.lit(10.0)) / F.col(STRATUM_ROWS))
-    joined = joined.withColumn("_cut", cutoff)
-    passing = joined.where(F.col("_u") < F.col("_cut"))
-    # Strata where the cut-off passed too few rows (rare) are ranked in full.
-    got = passing.groupBy(*strata).agg(F.count(F.lit(1)).alias("_got"), F.first(SAMPLE_ROWS).alias("_need"))
-    enough = got.where(F.col("_got") >= F.col("_need")).select(*[F.col(s).alias(f"_e_{s}") for s in strata])
-    enough_cond = F.lit(True)
-    for s in strata:
-        enough_cond = enough_cond & joined[s].eqNullSafe(enough[f"_e_{s}"])
-    short_rest = joined.where(F.col("_u") >= F.col("_cut")).join(enough, enough_cond, "left_anti")
-    candidates = passing.unionByName(short_rest)
-    order = Window.partitionBy(*strata).orderBy("_u", hash_uniform(seed + 1, *cols))
+    hashed = (
+        df.select(*cols)
+        .join(alloc, _same_values(df, alloc, stratum_keys))
+        .drop(*stratum_keys.values())
+        .withColumn("_cut", cutoff)
+        .select("*", each_seed.alias(SEED))
+        .withColumn("_u", hash_uniform(F.col(SEED), *cols))
+    )
+    spark = df.sparkSession
+    path = new_work_dir(spark, "draws")
+    hashed.where(F.col("_u") < F.col("_cut")).write.parquet(path)
+    candidates = spark.read.parquet(path)
+    got = candidates.groupBy(SEED, *strata).agg(F.count(F.lit(1)).alias("_got"), F.first(SAMPLE_ROWS).alias("_need"))
+    enough = got.where(F.col("_got") >= F.col("_need"))
+    wanted = alloc.where(F.col(SAMPLE_ROWS) > 0).select(*stratum_keys.values(), each_seed.alias("_k_seed"))
+    keys = {**stratum_keys, SEED: "_k_seed"}
+    short = wanted.join(enough, _same_values(enough, wanted, keys), "left_anti")
+    if not short.isEmpty():
+        others = hashed.where(F.col("_u") >= F.col("_cut"))
+        candidates = candidates.unionByName(others.join(short, _same_values(others, short, keys), "left_semi"))
+    order = Window.partitionBy(SEED, *strata).orderBy("_u", hash_uniform(F.col(SEED) + 1, *cols))
     ranked = candidates.withColumn("_rank", F.row_number().over(order))
     kept = ranked.where(F.col("_rank") <= F.col(SAMPLE_ROWS))
     return kept.select(
@@ -221,6 +252,7 @@ def stratified_sample(
         STRATUM_ROWS,
         SAMPLE_ROWS,
         (F.col(STRATUM_ROWS).cast("double") / F.col(SAMPLE_ROWS)).alias(WEIGHT),
+        SEED,
     )
 
 
