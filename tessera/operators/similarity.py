@@ -7,7 +7,9 @@ seeds or anchor choice.
 
 Comparing all pairs is quadratic, so candidates are produced by equi-joins on
 signatures that every matching pair is guaranteed to share, and only
-candidates are verified with Spark's bounded ``levenshtein``:
+candidates are verified with Spark's bounded ``levenshtein``. A value has up to
+hundreds of signatures, so these joins are sort-merge joins: a broadcast would bring
+all signatures to the driver, however small the table of values looks.
 
 ``deletions`` (short strings)
     Every string obtained by deleting up to ``t`` characters. Two strings
@@ -185,20 +187,21 @@ def _ordered(a: Column, b: Column) -> list[Column]:
 
 
 def _deletion_candidates(values: DataFrame, threshold: int, max_length: int | None) -> DataFrame:
-    sig = deletion_signatures(values, threshold, max_length)
+    # Eight bytes a signature; pairs that only share a hash fail the check of their distance.
+    sig = deletion_signatures(values, threshold, max_length).select(F.xxhash64("signature").alias("signature"), "value")
     a = sig.select("signature", F.col("value").alias("a"))
     b = sig.select("signature", F.col("value").alias("b"))
-    return a.join(b, "signature").where(F.col("a") < F.col("b")).select(F.col("a").alias("left"), F.col("b").alias("right"))
+    return a.join(b.hint("merge"), "signature").where(F.col("a") < F.col("b")).select(F.col("a").alias("left"), F.col("b").alias("right"))
 
 
 def _segment_candidates(values: DataFrame, threshold: int, min_length: int) -> DataFrame:
     piece = ["length", "piece", "text"]
     probes = segment_probes(values, threshold, min_length)
     met = probes.groupBy(*piece).agg(F.count(F.lit(1)).alias("met"))
-    index = segment_index(values, threshold, min_length).join(met, piece)
+    index = segment_index(values, threshold, min_length).join(met.hint("merge"), piece)
     rarest = Window.partitionBy("value").orderBy("met", "piece")
     index = index.withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= threshold + 1)
-    joined = index.join(probes, piece).where(F.col("value") != F.col("probe"))
+    joined = index.join(probes.hint("merge"), piece).where(F.col("value") != F.col("probe"))
     return joined.select(*_ordered(F.col("value"), F.col("probe")))
 
 

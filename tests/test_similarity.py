@@ -243,3 +243,10 @@ def test_shared_starts_make_few_candidates(spark, threshold):
     values = spark.createDataFrame([(n,) for n in names + near], "value string")
     got = {tuple(r)[:2] for r in similar_value_pairs(values, threshold).collect()}
     assert got == {tuple(sorted((n, m))) for n, m in zip(names, near)}
+
+
+@pytest.mark.parametrize("threshold", [1, 2])
+def test_signatures_are_not_broadcast(spark, sf001, threshold):
+    names = read_table(spark, sf001, "author_names")
+    plan = similarity_join(names, "name", threshold)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
