@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.storage import TableSet
+from tessera.sources.storage import TableSet, written
 
 ORDERS, LINES = "tpch_orders", "tpch_lineitem"
 AMOUNTS = {ORDERS: "o_totalprice", LINES: "l_extendedprice"}
@@ -26,13 +26,16 @@ def refresh_orders(
     commit. Returns one row of counts per table.
     """
     orders, lines = store.read(spark, ORDERS), store.read(spark, LINES)
-    known = orders.select("o_orderkey").distinct()
-    added = new_orders.where("o_orderkey is not null").join(known, "o_orderkey", "left_anti").select(*orders.columns)
-    keys = added.select(F.col("o_orderkey").alias("l_orderkey")).distinct()
-    added_lines = new_lines.join(keys, "l_orderkey", "left_semi").select(*lines.columns)
-
-    listed = removed.select("o_orderkey").distinct()
-    gone = known.unionByName(keys.toDF("o_orderkey")).join(listed, "o_orderkey", "left_semi")
+    # Semi and anti joins need no distinct keys. The short lists of keys are written
+    # first, so that the wide tables are neither shuffled nor sorted to meet them. The
+    # keys of all stored orders are never broadcast.
+    known = orders.select("o_orderkey")
+    fresh = new_orders.select("o_orderkey").where("o_orderkey is not null").join(known.hint("merge"), "o_orderkey", "left_anti")
+    fresh = written(fresh, "new-order-keys")
+    added = new_orders.join(fresh, "o_orderkey", "left_semi").select(*orders.columns)
+    added_lines = new_lines.join(fresh.toDF("l_orderkey"), "l_orderkey", "left_semi").select(*lines.columns)
+
+    gone = written(known.unionByName(fresh).join(removed.select("o_orderkey"), "o_orderkey", "left_semi"), "removed-order-keys")
     gone_lines = gone.toDF("l_orderkey")
     store.commit(
         spark,

@@ -50,3 +50,29 @@ def test_failure_between_the_tables_changes_neither(spark, store):
     with pytest.raises(Exception, match="disk full"):
         store.commit(spark, {ORDERS: store.read(spark, ORDERS).limit(1), LINES: broken})
     assert contents(spark, store) == before and store.latest(spark)["version"] == 0
+
+
+def test_wide_tables_meet_short_key_lists_without_a_shuffle(spark, scratch_dir, monkeypatch):
+    # Made-up orders, more than fit a broadcast by their estimated size.
+    rows = spark.range(400_000).select(F.col("id").alias("o_orderkey"), F.rand(1).cast("decimal(15,2)").alias("o_totalprice"))
+    lines = rows.toDF("l_orderkey", "l_extendedprice")
+    store = TableSet(f"{scratch_dir}/tables")
+    store.commit(spark, {ORDERS: rows, LINES: lines})
+    plans = []
+    commit = store.commit
+
+    def watched(session, tables):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in tables.values())
+        return commit(session, tables)
+
+    monkeypatch.setattr(store, "commit", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        new = rows.limit(0)
+        removed = spark.range(10).toDF("o_orderkey")
+        report = refresh_orders(spark, store, new, lines.limit(0), removed).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [tuple(r)[1:5] for r in report] == [(400_000, 0, 10, 399_990)] * 2
+    assert len(plans) == 2 and not any("SortMergeJoin" in p or "HashAggregate" in p for p in plans)
