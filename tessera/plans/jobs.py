@@ -8,9 +8,9 @@ or a summary of what it wrote.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,6 +178,45 @@ def _read_declared(spark: SparkSession, root: str, name: str, prefix: str) -> Da
     return spark.read.schema(tpch_schema(name)).parquet(table_path(root, prefix + name))
 
 
+def _place(key: str) -> Column:
+    """Where rows of one key meet: every step of a table's check is dealt out by it, so its rows are shuffled once."""
+    return F.xxhash64(key).alias("_place")
+
+
+def _rows_with_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct rows with ``_place``, their ``_copies`` and how many ``_versions`` their key has; a null in a key conflicts with nothing."""
+    rows = df.select("*", _place(keys[0])).repartition("_place")
+    rows = rows.groupBy("_place", *df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    complete = F.lit(True)
+    for key in keys:
+        complete = complete & F.col(key).isNotNull()
+    return rows.withColumn("_versions", F.when(complete, F.count(F.lit(1)).over(Window.partitionBy("_place", *keys))))
+
+
+def _reference(columns: Sequence[str]) -> Column:
+    return F.struct(*[F.col(c).alias(f"r{i}") for i, c in enumerate(columns)])
+
+
+def _missing_references(df: DataFrame, key: str, fk: Sequence[str], parent: DataFrame, pk: Sequence[str], alias: str) -> DataFrame:
+    """Per ``_place``, the references of ``df`` that match no key of ``parent``; only keys are shuffled for it."""
+    child = df.select(_place(key), *[F.col(c).alias(f"_fk{i}") for i, c in enumerate(fk)])
+    known = parent.select(*[F.col(c).alias(f"_fk{i}") for i, c in enumerate(pk)])
+    names = [f"_fk{i}" for i in range(len(fk))]
+    return child.join(known, names, "left_anti").groupBy("_place").agg(F.collect_set(_reference(names)).alias(alias))
+
+
+def checked_rows(raw: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The distinct rows of a raw table with their ``_copies`` and the ``rule`` they break, empty for clean rows."""
+    df, keys = raw[name], TABLE_KEYS[name]
+    flagged = _rows_with_versions(df, keys)
+    rules = [F.when(F.col("_versions") > 1, F.lit("conflicting_key"))]
+    for ref_table, fk, pk in TABLE_REFERENCES.get(name, ()):
+        missing = f"_missing_{ref_table}"
+        flagged = flagged.join(_missing_references(df, keys[0], fk, raw[ref_table], pk, missing), "_place", "left")
+        rules.append(F.when(F.array_contains(missing, _reference(fk)), F.lit(f"missing_{ref_table}")))
+    return flagged.select(*df.columns, "_copies", F.concat_ws(",", *rules).alias("rule"))
+
+
 def load_order_tables(spark: SparkSession, root: str, out_dir: str, prefix: str = TPCH_PREFIX) -> DataFrame:
     """Clean the raw order tables into ``<out_dir>/clean/<table>`` and ``<out_dir>/quarantine/<table>``.
 
@@ -190,34 +229,8 @@ def load_order_tables(spark: SparkSession, root: str, out_dir: str, prefix: str
     raw = {name: _read_declared(spark, root, name, prefix) for name in TPCH_TABLES}
     summary = []
     for name in TPCH_TABLES:
-        df = raw[name]
-        cols = df.columns
-        keys = list(TABLE_KEYS[name])
-        distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-        versions = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
-        flagged = distinct_rows.join(versions, keys, "left").withColumn(
-            "_r_key", F.when(F.col("_versions") > 1, F.lit("conflicting_key"))
-        )
-        rules = ["_r_key"]
-        for ref_table, fk, pk in TABLE_REFERENCES.get(name, ()):
-            hit = f"_hit_{ref_table}"
-            parent = (
-                raw[ref_table]
-                .select(*[F.col(p).alias(f"_pk{i}") for i, p in enumerate(pk)])
-                .distinct()
-                .withColumn(hit, F.lit(True))
-            )
-            cond = F.lit(True)
-            for i, c in enumerate(fk):
-                cond = cond & (flagged[c] == parent[f"_pk{i}"])
-            # Parent keys are distinct, so the outer join keeps one row per child row.
-            flagged = (
-                flagged.join(parent, cond, "left")
-                .withColumn(f"_r_{ref_table}", F.when(F.col(hit).isNull(), F.lit(f"missing_{ref_table}")))
-                .drop(hit, *[f"_pk{i}" for i in range(len(pk))])
-            )
-            rules.append(f"_r_{ref_table}")
-        flagged = flagged.withColumn("rule", F.concat_ws(",", *[F.col(r) for r in rules])).drop(*rules, "_versions")
+        cols = raw[name].columns
+        flagged = checked_rows(raw, name)
         staged = f"{out_dir}/staged/{name}"
         flagged.write.mode("errorifexists").parquet(staged)
         staged_df = spark.read.parquet(staged)

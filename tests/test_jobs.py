@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oracle import duck, same_rows
 from tessera.operators.cube import cube, cube_state, label_cells
@@ -12,7 +15,7 @@ from tessera.plans import jobs
 from tessera.plans.workload_sql import PRICING_SUMMARY_SQL
 from tessera.sources.schemas import LINEORDER_DDL, lineorder_schema
 from tessera.sources.storage import VersionedTable
-from tessera.sources.tables import read_delimited, read_name_file, read_table
+from tessera.sources.tables import load_tpch, read_delimited, read_name_file, read_table
 from tessera.streaming.cube_stream import cube_report, fold_batch, run_cube_stream
 
 
@@ -224,3 +227,39 @@ def test_compare_results(spark):
     assert ("a", "x", "both") not in diffs and ("b", "x", "both") in diffs
     assert ("c", "x", "left_only") in diffs and ("d", "n", "right_only") in diffs
     assert ("b", "n", "both") not in diffs
+
+
+def test_order_lines_are_shuffled_once_to_be_checked(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = jobs.checked_rows(load_tpch(spark, sf001), "lineitem")
+        plan = checked._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    (scan,) = [i for i, line in enumerate(plan) if "FileScan" in line and "l_comment" in line.split("Batched")[0]]
+    depth, above = len(plan[scan]), []
+    for line in reversed(plan[: scan + 1]):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            depth, above = indent, [*above, line.lstrip(" :+-")]
+    assert sum(node.startswith("Exchange") for node in above) == 1
+
+
+def test_rules_of_rows_that_share_an_order(spark, sf0001):
+    raw = {name: df.limit(0) for name, df in load_tpch(spark, sf0001).items()}
+    made_up = lambda name, **values: raw[name].sparkSession.range(1).select(
+        *[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in raw[name].schema]
+    )
+    line = lambda number, part, **more: made_up("lineitem", l_orderkey=1, l_linenumber=number, l_partkey=part, l_suppkey=1, **more)
+    raw["orders"] = made_up("orders", o_orderkey=1)
+    raw["partsupp"] = made_up("partsupp", ps_partkey=1, ps_suppkey=1)
+    raw["lineitem"] = reduce(
+        DataFrame.unionByName,
+        [line(1, 1), line(1, 1), line(2, 1), line(2, 2), line(3, 2), line(4, None), line(None, 1), line(None, 1, l_tax=1)],
+    )
+    found = jobs.checked_rows(raw, "lineitem").select("l_linenumber", "l_partkey", "l_tax", "_copies", "rule").collect()
+    assert sorted((r["l_linenumber"] or 0, r["l_partkey"] or 0, r["_copies"], r["rule"]) for r in found) == [
+        (0, 1, 1, ""), (0, 1, 1, ""), (1, 1, 2, ""), (2, 1, 1, "conflicting_key"),
+        (2, 2, 1, "conflicting_key,missing_partsupp"), (3, 2, 1, "missing_partsupp"), (4, 0, 1, "missing_partsupp"),
+    ]
