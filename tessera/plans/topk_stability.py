@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.exprs import revenue
-from tessera.operators.sampling import SEED, WEIGHT, allocate, size_for_error, strata_stats_for_sets, stratified_draws
+from tessera.operators.sampling import HELD_BY, SEED, WEIGHT, allocate, drawn_rows, size_for_error, strata_stats_for_sets
 from tessera.plans import workload as w
 from tessera.plans.approximate import CONFIDENCE, ERROR_TARGET, MEASURE, QUERY_COLUMN_SETS
 from tessera.sources.tables import load_tpch
@@ -56,16 +56,22 @@ def topk_stability(t: Mapping[str, DataFrame], seeds: Sequence[int] = SEEDS, tar
     reports = []
     for (number, query), strata in zip(TOP_QUERIES.items(), stats):
         size = size_for_error(strata, target, CONFIDENCE).first()["requested_rows"]
-        drawn = stratified_draws(lines, column_sets[number], MEASURE, size, seeds, allocate(strata, size))
-        joined = query.lines({**t, "lineitem": drawn}, keep=(SEED, WEIGHT))
+        drawn = drawn_rows(lines, column_sets[number], MEASURE, size, seeds, allocate(strata, size))
+        joined = query.lines({**t, "lineitem": drawn}, keep=(HELD_BY, WEIGHT))
+        # One row per group holds the totals of all draws, so lines and groups are shuffled once.
         # Rounded to the scale of exact revenue, so that a sample of every line has the exact ties.
-        estimate = F.round(F.sum(revenue() * F.col(WEIGHT)), 4)
-        totals = joined.groupBy(SEED, *query.group).agg(estimate.alias("revenue"))
+        draws = []
+        for seed in map(int, seeds):
+            held = F.array_contains(HELD_BY, seed)
+            estimate = F.round(F.sum(F.when(held, revenue() * F.col(WEIGHT))), 4)
+            draws.append(F.struct(F.lit(seed).alias(SEED), F.count_if(held).alias("lines"), estimate.alias("revenue")))
+        totals = joined.groupBy(*query.group).agg(F.array(*draws).alias("draws"))
+        totals = totals.select(*query.group, F.inline("draws")).where("lines > 0")
         rank = F.row_number().over(Window.partitionBy(SEED).orderBy(*_best_first(query)))
         top = totals.withColumn("_rank", rank).where(F.col("_rank") <= query.limit).select(SEED, query.key)
         exact = query.exact(t).select(query.key)
         kept = top.join(exact, query.key).groupBy(SEED).agg(F.count(F.lit(1)).alias("kept"))
-        sizes = drawn.groupBy(SEED).agg(F.count(F.lit(1)).alias("size"))
+        sizes = drawn.select(F.explode(HELD_BY).alias(SEED)).groupBy(SEED).agg(F.count(F.lit(1)).alias("size"))
         found = every_seed.join(sizes, SEED, "left").join(kept, SEED, "left").join(exact.agg(F.count(F.lit(1)).alias("exact_rows")))
         kept_rows = F.coalesce("kept", F.lit(0))
         reports.append(

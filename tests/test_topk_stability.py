@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tessera.operators.sampling import stratified_draws, stratified_sample
+from tessera.operators.sampling import drawn_rows, stratified_draws, stratified_sample
 from tessera.plans.topk_stability import SEEDS, sampled_topk_stability, topk_stability
 from tessera.sources.tables import load_tpch
 
@@ -44,3 +44,9 @@ def test_without_lines_nothing_is_kept(spark, sf0001):
     t = load_tpch(spark, sf0001)
     t["lineitem"] = t["lineitem"].limit(0)
     assert {tuple(r)[2:] for r in topk_stability(t, seeds=[1]).collect()} == {(0, 0, 0, None)}
+
+
+def test_a_line_in_several_samples_is_held_once(spark, sf0001):
+    lines = load_tpch(spark, sf0001, ["lineitem"])["lineitem"].dropDuplicates()
+    drawn = drawn_rows(lines, ["l_returnflag"], "l_extendedprice", lines.count(), SEEDS)
+    assert drawn.count() == lines.count() and {tuple(r[0]) for r in drawn.select("_seeds").distinct().collect()} == {SEEDS}
