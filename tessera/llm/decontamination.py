@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,24 +164,21 @@ def find_benchmark_text(
 
 
 def cut_benchmark_text(found: DataFrame, text_column: str = "text") -> DataFrame:
-    """The result of :func:`find_benchmark_text` with the passages taken out of its texts."""
+    """The result of :func:`find_benchmark_text` with the passages taken out of its texts.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index(text_column)
-            texts = []
-            for text, hits in zip(batch.column(at), batch.column("hits").to_pylist(), strict=True):
-                value = text.as_py()
-                if hits:
-                    raw, done, rest = value.encode(), 0, []
-                    for span in hits:
-                        rest.append(raw[done : span["first_byte"]])
-                        done = span["last_byte"]
-                    value = b"".join([*rest, raw[done:]]).decode()
-                texts.append(value)
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-
-    return found.mapInArrow(run, found.schema)
+    Spark cuts the texts itself: a second Python function after the search would
+    keep twice as many Python workers, with all their memory, on every executor.
+    """
+    raw = F.col(text_column).cast("binary")
+
+    def left_before(k: Column) -> Column:
+        """The text between passage ``k - 1`` and passage ``k``; passages end at word borders, never inside a character."""
+        first = F.when(k > 0, F.get("hits", k - 1)["last_byte"]).otherwise(0)
+        last = F.coalesce(F.get("hits", k)["first_byte"], F.octet_length(text_column))
+        return F.substring(raw, (first + 1).cast("int"), (last - first).cast("int")).cast("string")
+
+    rest = F.array_join(F.transform(F.sequence(F.lit(0), F.size("hits")), left_before), "")
+    return found.withColumn(text_column, F.when(F.size("hits") > 0, rest).otherwise(F.col(text_column)))
 
 
 def benchmark_overlap_report(spark: SparkSession, root: str) -> DataFrame:

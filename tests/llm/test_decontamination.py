@@ -75,3 +75,20 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.hits) for r in find_benchmark_text(docs, bench).collect()] == [(3, [])]
     assert find_benchmark_text(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_cut_leaves_the_text_around_passages(spark):
+    docs = spark.createDataFrame(
+        [(1, "Été – one two three, ß one two three!"), (2, "one two three é"), (3, "é one two"), (4, None), (5, "one two three")],
+        "doc_id long, text string",
+    )
+    bench = spark.createDataFrame([("x", "one two three")], "item_id string, text string")
+    cut = cut_benchmark_text(find_benchmark_text(docs, bench))
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: "Été – , ß !", 2: " é", 3: "é one two", 4: None, 5: ""}
+
+
+def test_search_and_cut_take_one_python_worker_a_task(spark):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    bench = spark.createDataFrame([("x", "one two")], "item_id string, text string")
+    plan = cut_benchmark_text(find_benchmark_text(docs, bench))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
