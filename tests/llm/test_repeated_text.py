@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
 import pytest
 
-from tessera.llm.repeated_text import remove_repeated_text
+from tessera.llm.repeated_text import remove_repeated_text, repeated_text_report
 
 
 def brute(texts, size):
@@ -52,3 +53,15 @@ def test_empty_table_and_null_id(spark):
     df = spark.createDataFrame([(None, "0123456789abc"), (7, "x0123456789")], schema)
     got = {r.doc_id: bytes(r.kept) for r in remove_repeated_text(df, 10).collect()}
     assert got == {None: b"abc", 7: b"x"}
+
+
+def test_report_returns_the_remaining_text(spark, tmp_path):
+    passage = "".join(random.Random(4).choices("abcdefgh ", k=500))
+    # The fourth and fifth text share the first byte of their last character, which goes with the passage.
+    other = passage[::-1]
+    texts = [f"One {passage}é", f"{passage} two", None, f"{other}é", f"{other}è", "Three"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in repeated_text_report(spark, str(tmp_path)).collect()}
+    assert [got[i].text for i in range(6)] == ["One é", " two", "", "\ufffd", "\ufffd", "Three"]
+    assert [got[i].n_removed for i in range(6)] == [500, 500, 0, 501, 501, 0]
+    assert got[3].kept_sha256 == hashlib.sha256("é".encode()[1:]).hexdigest()
