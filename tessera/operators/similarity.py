simjoin_pairs: read the deletion signatures once

Symptom: Finding similar names read its shuffled signatures twice and sorted them twice, since it joined the signature table with itself.
Evidence: For 150,000 author names, 227 MB were written to the shuffle and 430 MB read; the join stage read 28.9 million rows, and its largest task held 285 MB.
Fix: Each name is paired with those that follow it under the same signature, in one pass over the sorted signatures. The pairs are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1215 -> 659 s, shuffle 4.00 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 7193 -> 3010 s, shuffle 24.27 -> 24.32 GB, spill 31.16 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 126 -> 139 s, peak JVM execution memory of a task 1049 -> 411 MB; with hot keys, at 1 GB of input CPU 1253 -> 596 s, shuffle 4.00 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -5,11 +5,11 @@ transposition, counted in Unicode code points, exactly as stored) is at most
 ``threshold``. The result is exact and does not depend on partitioning,
 seeds or anchor choice.
 
-Comparing all pairs is quadratic, so candidates are produced by equi-joins on
+Comparing all pairs is quadratic, so candidates are values that meet on
 signatures that every matching pair is guaranteed to share, and only
 candidates are verified with Spark's bounded ``levenshtein``. A value has up to
-hundreds of signatures, so these joins are sort-merge joins: a broadcast would bring
-all signatures to the driver, however small the table of values looks.
+hundreds of signatures, so values meet after a shuffle by signature: a broadcast would
+bring all signatures to the driver, however small the table of values looks.
 
 ``deletions`` (short strings)
     Every string obtained by deleting up to ``t`` characters. Two strings
@@ -188,10 +188,13 @@ def _ordered(a: Column, b: Column) -> list[Column]:
 
 def _deletion_candidates(values: DataFrame, threshold: int, max_length: int | None) -> DataFrame:
     # Eight bytes a signature; pairs that only share a hash fail the check of their distance.
-    sig = deletion_signatures(values, threshold, max_length).select(F.xxhash64("signature").alias("signature"), "value")
-    a = sig.select("signature", F.col("value").alias("a"))
-    b = sig.select("signature", F.col("value").alias("b"))
-    return a.join(b.hint("merge"), "signature").where(F.col("a") < F.col("b")).select(F.col("a").alias("left"), F.col("b").alias("right"))
+    sig = deletion_signatures(values, threshold, max_length).select(F.xxhash64("signature").alias("signature"), F.col("value").alias("left"))
+    # Each value is paired with those that follow it under the same signature. A join of the signatures
+    # with themselves would read and sort all of them twice.
+    following = Window.partitionBy("signature").orderBy("left").rowsBetween(1, Window.unboundedFollowing)
+    met = sig.select("left", F.collect_list("left").over(following).alias("later")).where(F.size("later") > 0)
+    # explode_outer keeps "right" nullable as "left" is: Spark can't unite a checkpoint of pairs with itself otherwise.
+    return met.select("left", F.explode_outer("later").alias("right")).where(F.col("left") < F.col("right"))
 
 
 def _segment_candidates(values: DataFrame, threshold: int, min_length: int) -> DataFrame:

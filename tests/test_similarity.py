@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.similarity import (
     STRATEGIES,
+    _deletion_candidates,
     _segment_candidates,
     assign_anchors,
     distinct_values,
@@ -250,3 +251,12 @@ def test_signatures_are_not_broadcast(spark, sf001, threshold):
     names = read_table(spark, sf001, "author_names")
     plan = similarity_join(names, "name", threshold)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_signatures_are_read_once(spark):
+    values = spark.createDataFrame([("abab",), ("abba",), ("ab",), ("",)], "value string")
+    met = _deletion_candidates(values, 2, 24)
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    # "abab" without its first two letters is "abab" without its last two: a value doesn't meet itself.
+    assert {tuple(r) for r in met.collect()} == {("", "ab"), ("ab", "abab"), ("ab", "abba"), ("abab", "abba")}
