author_correction_job: find near names once for both tables

Symptom: The job compared all author names with each other twice, once for the corrected records and once for the list of replacements.
Evidence: For 150,000 author names, two equal sets of stages each wrote 42 MB of signatures; the job wrote 116 MB to the shuffle and read 118 MB.
Fix: The best near name of each name is checkpointed, and both tables are written from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 346 s, shuffle 1.45 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 202 MB; at 6 GB of input CPU 2055 -> 810 s, shuffle 8.80 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 611 -> 354 s, shuffle 1.45 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 202 MB.

@@ -138,6 +138,8 @@ def correct_names(names: DataFrame, column: str = "name", threshold: int = 1) ->
     found = near.join(count.select(F.col("own").alias("near"), F.col("own_support").alias("near_support")), "near")
     best = found.groupBy("own").agg(F.min(F.struct((-F.col("near_support")).alias("n"), F.col("near").alias("name"))).alias("best"))
     judged = count.join(best, "own", "left").select("own", "own_support", "best.name", (-F.col("best.n")).alias("name_support"))
+    # Both results need the near names, which are costly to find.
+    judged = cut_lineage(judged)
     better = F.col("name_support") > F.col("own_support")
     replacements = judged.where(better).select(
         F.col("own").alias(column), F.col("own_support").alias("support"), F.col("name").alias("corrected_name"),

@@ -63,3 +63,13 @@ def test_author_records_keep_their_rows(spark, sf001):
     assert records.columns == ["rec_id", "name", "corrected_name", "support"]
     assert records.count() == spark.read.parquet(f"{sf001}/author_names.parquet").count()
     assert records.where("name != corrected_name").count() > 50
+
+
+def test_near_names_are_found_once_for_both_results(spark):
+    # Made-up names.
+    names = spark.createDataFrame([(1, "Ana Li"), (2, "Ana Li"), (3, "Ana Lu"), (4, None), (5, "")], "rec_id long, name string")
+    records, replacements = correct_names(names)
+    for result in (records, replacements):
+        assert "levenshtein" not in result._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in replacements.collect()] == [("Ana Lu", 1, "Ana Li", 2)]
+    assert {r["rec_id"]: r["support"] for r in records.collect()} == {1: 2, 2: 2, 3: 2, 4: None, 5: 1}
